@@ -80,12 +80,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .otherwise(F.lit("data")).alias("kind"),
         text.alias("_text"),
     )
-    fields = F.split(F.col("_text"), _SPLIT_OUTSIDE_QUOTES, -1)
+    has_quote = F.instr(F.col("_text"), '"') > 0
+    fields = F.when(has_quote, F.split(F.col("_text"), _SPLIT_OUTSIDE_QUOTES, -1)).otherwise(
+        F.split(F.col("_text"), ",", -1))
     quotes = F.length(F.col("_text")) - F.length(F.replace(F.col("_text"), F.lit('"'), F.lit("")))
-    split = staged.withColumns({
-        "_fields": fields,
-        "_shape_ok": (F.size(fields) == FIELD_COUNT) & (quotes % 2 == 0),
-    })
+    split = staged.withColumn("_fields", fields).withColumn(
+        "_shape_ok", (F.size("_fields") == FIELD_COUNT) & (quotes % 2 == 0))
     raws = {name: unquote(F.try_element_at(F.col("_fields"), F.lit(i + 1)))
             for i, (name, _) in enumerate(S.FLIGHT_COLUMNS)}
     split = split.select("file_name", "line_no", "line", "kind", "_shape_ok",
@@ -105,10 +105,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
     out = parsed.withColumn("reason", reason).withColumn(
         "valid", (F.col("kind") == "data") & F.col("reason").isNull())
-    return out.select(
+    row = F.struct(
         "file_name", "line_no", "line", "kind", "reason", "valid",
         *[F.when(F.col("valid"), F.col(f"_val_{name}")).alias(name) for name, _ in S.FLIGHT_COLUMNS],
     )
+    # A one-row generator per line keeps later filters on `valid` or `reason`
+    # from being pushed below it, where the optimizer would substitute the whole
+    # parse into the filter and evaluate the field split once per reference.
+    return out.select(F.inline(F.array(row)))
 
 
 def valid_rows(classified: DataFrame) -> DataFrame:

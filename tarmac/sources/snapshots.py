@@ -1,20 +1,25 @@
 """Tables replaced atomically by writing numbered versions.
 
-A table is a folder of versions `v000000000001`, `v000000000002`, ...  Each
-version is a complete Parquet dataset written by one Spark job; Spark's output
-committer writes its `_SUCCESS` marker only after every task has committed, so
-a reader that takes the highest version with a marker never sees a partial
-table.  Writing a version that already exists fails, so two writers cannot
-both claim the same number.  Old versions stay for readers still using them.
+A table is a folder of versions.  Each version is written by one Spark job
+into its own attempt folder `v<number>-<attempt id>`; Spark's output committer
+writes the `_SUCCESS` marker only after every task has committed, so a reader
+that takes the highest committed version never sees a partial table, and a
+write that failed half-way simply leaves an uncommitted attempt that readers
+ignore and the next attempt does not collide with.  Old versions stay for
+readers still using them.  One writer per table is assumed.
+
+The same layout serves append-only tables written in numbered parts (for
+example one part per stream batch): `read_parts` reads every committed part.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v(\d{12})$")
+_VERSION = re.compile(r"^v(\d{12})-([0-9a-f]+)$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -23,30 +28,32 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def _versions(spark: SparkSession, table_dir: str, committed: bool) -> list[int]:
+def _attempts(spark: SparkSession, table_dir: str, committed: bool) -> dict[int, str]:
+    """Version number -> attempt folder (the first in name order when several committed)."""
     fs, root, jvm = _fs(spark, table_dir)
     if not fs.exists(root):
-        return []
-    out = []
+        return {}
+    found: dict[int, list[str]] = {}
     for status in fs.listStatus(root):
-        m = _VERSION.match(status.getPath().getName())
-        if m and (not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
-            out.append(int(m.group(1)))
-    return sorted(out)
+        name = status.getPath().getName()
+        m = _VERSION.match(name)
+        if not m:
+            continue
+        if committed and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        found.setdefault(int(m.group(1)), []).append(name)
+    base = table_dir.rstrip("/")
+    return {n: f"{base}/{sorted(names)[0]}" for n, names in found.items()}
 
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Version numbers whose write has committed, ascending."""
-    return _versions(spark, table_dir, committed=True)
-
-
-def version_path(table_dir: str, version: int) -> str:
-    return f"{table_dir.rstrip('/')}/v{version:012d}"
+    return sorted(_attempts(spark, table_dir, committed=True))
 
 
 def current_path(spark: SparkSession, table_dir: str) -> str | None:
-    versions = committed_versions(spark, table_dir)
-    return version_path(table_dir, versions[-1]) if versions else None
+    attempts = _attempts(spark, table_dir, committed=True)
+    return attempts[max(attempts)] if attempts else None
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
@@ -55,15 +62,22 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
 
 
 def has_version(spark: SparkSession, table_dir: str, version: int) -> bool:
-    return version in committed_versions(spark, table_dir)
+    return version in _attempts(spark, table_dir, committed=True)
 
 
 def write_version(df: DataFrame, table_dir: str, version: int | None = None) -> str:
-    """Write `df` as the next version (or the given one) and return its path."""
+    """Write `df` as the next version (or the given one) and return its folder."""
     if version is None:
-        # Numbers of failed writes are skipped, never reused.
-        versions = _versions(df.sparkSession, table_dir, committed=False)
-        version = (versions[-1] + 1) if versions else 1
-    path = version_path(table_dir, version)
+        seen = _attempts(df.sparkSession, table_dir, committed=False)
+        version = (max(seen) + 1) if seen else 1
+    path = f"{table_dir.rstrip('/')}/v{version:012d}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def read_parts(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+    """Every committed part of an append-only table written with `write_version`."""
+    paths = [p for _, p in sorted(_attempts(spark, table_dir, committed=True).items())]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
