@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import schema as S
-from tarmac.functions.columns import delay_band, month_name, precip_band
+from tarmac.functions.columns import delay_band as band_of, month_name, precip_band
 from tarmac.operators import charts, correlate, profile, quantiles, segments
 from tarmac.operators import prepare
 from tarmac.sources.tables import flights
@@ -102,7 +102,7 @@ FROM flight_delays GROUP BY 1
 
 def delay_band_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Flights per arrival-delay band, the unknown-delay band included, largest first."""
-    return segments.band_counts(flights(spark, folder), delay_band(S.TARGET))
+    return segments.band_counts(flights(spark, folder), band_of(S.TARGET))
 
 
 _BAND_SQL = """CASE WHEN ARR_DELAY < 0 THEN 'Early'
@@ -447,9 +447,9 @@ def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- row-level steps
 
 
-def delay_band_rows(spark: SparkSession, folder: str) -> DataFrame:
+def delay_band(spark: SparkSession, folder: str) -> DataFrame:
     """Each flight's arrival-delay band."""
-    return flights(spark, folder).select(*S.DELIVERY_KEY, S.TARGET, delay_band(S.TARGET).alias("category"))
+    return flights(spark, folder).select(*S.DELIVERY_KEY, S.TARGET, band_of(S.TARGET).alias("category"))
 
 
 DELAY_BAND_SQL = f"SELECT record_id, report_ts, ARR_DELAY, {_BAND_SQL} AS category FROM flight_delays"

@@ -74,8 +74,13 @@ FLIGHT_COLUMNS: list[tuple[str, str]] = [
 
 FLIGHT_COLUMN_NAMES: list[str] = [name for name, _ in FLIGHT_COLUMNS]
 
-FLIGHT_SCHEMA: T.StructType = T.StructType.fromDDL(
-    ", ".join(f"`{name}` {kind}" for name, kind in FLIGHT_COLUMNS)
+SPARK_TYPES = {
+    "bigint": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType(),
+    "string": T.StringType(), "date": T.DateType(), "timestamp": T.TimestampType(),
+}
+
+FLIGHT_SCHEMA: T.StructType = T.StructType(
+    [T.StructField(name, SPARK_TYPES[kind], True) for name, kind in FLIGHT_COLUMNS]
 )
 
 RECORD_KEY = "record_id"

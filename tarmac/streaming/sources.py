@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tarmac import schema as S
 
-FEED_LINE_SCHEMA = StructType.fromDDL("file_name string, line_no bigint, line string")
+FEED_LINE_SCHEMA = StructType([
+    StructField("file_name", StringType()), StructField("line_no", LongType()), StructField("line", StringType()),
+])
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1,

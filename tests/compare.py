@@ -22,8 +22,6 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float):
-        return None if False else v
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
