@@ -437,11 +437,16 @@ def approx_delay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per origin: exact rows, and HyperLogLog estimates of distinct destinations and records."""
+    """Per origin: exact rows, and HyperLogLog estimates of distinct destinations and records.
+
+    The sketches (2^14 buckets, about 0.8% relative error) keep exact hash lists
+    while a group is small, so small origins are counted without bucket
+    collisions; each task merges its own rows before the shuffle.
+    """
     return flights(spark, folder).groupBy("ORIGIN").agg(
         F.count(F.lit(1)).alias("flight_count"),
-        F.approx_count_distinct("DEST", 0.01).alias("dest_count"),
-        F.approx_count_distinct(S.RECORD_KEY, 0.01).alias("record_count"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("DEST", 14)).alias("dest_count"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(S.RECORD_KEY, 14)).alias("record_count"),
     )
 
 # ---------------------------------------------------------------- row-level steps
