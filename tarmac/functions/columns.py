@@ -57,6 +57,28 @@ def precip_band(c: str | Column = "precip_in") -> Column:
     )
 
 
+def turnaround_band(c: str | Column = "scheduled_Turnarnd") -> Column:
+    """Scheduled ground time band in minutes, on the cut points the turnaround flags use
+    (45, 60, 90, 120, 180); NULL, NaN or negative is 'unknown'."""
+    x = col_of(c)
+    return (
+        F.when(x.isNull() | F.isnan(x) | (x < 0), F.lit("unknown"))
+        .when(x < 45, F.lit("under 45"))
+        .when(x < 60, F.lit("45 to 60"))
+        .when(x < 90, F.lit("60 to 90"))
+        .when(x < 120, F.lit("90 to 120"))
+        .when(x < 180, F.lit("120 to 180"))
+        .otherwise(F.lit("180 and over"))
+    )
+
+
+def clock_hour(c: str | Column) -> Column:
+    """Hour 0-23 of a 'yyyy-MM-dd HH:mm' clock-time string; NULL when it is not one."""
+    x = col_of(c)
+    hour = F.substring(x, 12, 2).try_cast("int")
+    return F.when(x.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$") & (hour <= 23), hour)
+
+
 def month_name(c: str | Column = "MONTH") -> Column:
     """Three-letter month name for 1 to 12, '?' for NULL or any other number."""
     names = F.array(*[F.lit(n) for n in S.MONTH_NAMES])

@@ -18,7 +18,7 @@ from tarmac import schema as S
 from tarmac.operators import features as feats
 from tarmac.operators import learn, metrics, prepare
 from tarmac.operators.prepare import with_split
-from tarmac.session import run_folder
+from tarmac.session import cut_lineage, run_folder
 from tarmac.sources.tables import flights
 
 # ---------------------------------------------------------------- preparation
@@ -172,7 +172,7 @@ def _actual_vs_predicted(scored: DataFrame) -> DataFrame:
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout metrics of the forest classifier, the logistic model and the forest regressor."""
-    rows = _rows(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cut_lineage(_rows(spark, folder))
     train, test = _train(rows), _test(rows)
     shared = feats.fit_features(train)
     forest = learn.fit_forest_classifier(train, features=shared)

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import schema as S
-from tarmac.functions.columns import delay_band as band_of, month_name, precip_band
+from tarmac.functions.columns import clock_hour, month_name, precip_band, turnaround_band
+from tarmac.functions.columns import delay_band as band_of
 from tarmac.operators import charts, correlate, profile, quantiles, segments
 from tarmac.operators import prepare
 from tarmac.sources.tables import flights
@@ -100,6 +101,54 @@ FROM flight_delays GROUP BY 1
 """
 
 
+def turnaround_band_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay measures per band of the aircraft's scheduled ground time before the flight."""
+    return segments.segment_stats(flights(spark, folder), [turnaround_band().alias("turnaround_band")])
+
+
+TURNAROUND_BAND_DELAYS_SQL = """
+SELECT CASE WHEN scheduled_Turnarnd IS NULL OR isnan(scheduled_Turnarnd) OR scheduled_Turnarnd < 0 THEN 'unknown'
+            WHEN scheduled_Turnarnd < 45 THEN 'under 45'
+            WHEN scheduled_Turnarnd < 60 THEN '45 to 60'
+            WHEN scheduled_Turnarnd < 90 THEN '60 to 90'
+            WHEN scheduled_Turnarnd < 120 THEN '90 to 120'
+            WHEN scheduled_Turnarnd < 180 THEN '120 to 180'
+            ELSE '180 and over' END AS turnaround_band,
+       avg(ARR_DELAY) AS avg_arr_delay, avg(ARR_DEL15) AS pct_delayed_15min, count(*)::BIGINT AS flight_count
+FROM flight_delays GROUP BY 1
+"""
+
+
+def departure_hour_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay measures per hour of the scheduled departure clock time (origin time)."""
+    return segments.segment_stats(flights(spark, folder), [clock_hour("Scheduled_DEP").alias("dep_hour")],
+                                  order=[F.asc_nulls_first("dep_hour")])
+
+
+DEPARTURE_HOUR_DELAYS_SQL = """
+SELECT CASE WHEN regexp_full_match(Scheduled_DEP, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}')
+             AND substr(Scheduled_DEP, 12, 2)::INTEGER <= 23
+            THEN substr(Scheduled_DEP, 12, 2)::INTEGER END AS dep_hour,
+       avg(ARR_DELAY) AS avg_arr_delay, avg(ARR_DEL15) AS pct_delayed_15min, count(*)::BIGINT AS flight_count
+FROM flight_delays GROUP BY 1
+"""
+
+
+def carrier_cause_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Per marketing carrier: late flights and the mean minutes of each delay cause over them."""
+    return flights(spark, folder).groupBy("MKT_CARRIER").agg(
+        F.count_if(F.col(S.DELAY_FLAG) == 1.0).alias("late_flights"),
+        *[F.avg(c).alias(c) for c in S.CAUSE_COLUMNS])
+
+
+CARRIER_CAUSE_MEANS_SQL = """
+SELECT MKT_CARRIER, count_if(ARR_DEL15 = 1.0)::BIGINT AS late_flights,
+       avg(CARRIER_DELAY) AS CARRIER_DELAY, avg(WEATHER_DELAY) AS WEATHER_DELAY, avg(NAS_DELAY) AS NAS_DELAY,
+       avg(SECURITY_DELAY) AS SECURITY_DELAY, avg(LATE_AIRCRAFT_DELAY) AS LATE_AIRCRAFT_DELAY
+FROM flight_delays GROUP BY MKT_CARRIER
+"""
+
+
 def delay_band_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Flights per arrival-delay band, the unknown-delay band included, largest first."""
     return segments.band_counts(flights(spark, folder), band_of(S.TARGET))
