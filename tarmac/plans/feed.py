@@ -19,7 +19,7 @@ from tarmac.operators import versions
 from tarmac.operators.joins import small_side
 from tarmac.session import run_folder
 from tarmac.sources import feed, snapshots
-from tarmac.sources.tables import AIRPORTS, FEED_LINES, WEATHER, flights, read_table
+from tarmac.sources.tables import FEED_LINES, WEATHER, flights, read_table
 
 # ---------------------------------------------------------------- jobs with outputs
 
