@@ -72,16 +72,14 @@ def current_weather(weather: DataFrame) -> DataFrame:
 def delivery_profile(flights: DataFrame, late_after_days: int = 8) -> DataFrame:
     """Rows, distinct deliveries, distinct records, repeated rows, corrected records and late rows.
 
-    Repartitioning once by record id lets both the per-delivery and the
-    per-record aggregate run without a second shuffle.
+    Rows are first combined per delivery on every task, so copies of a
+    re-delivered record collapse before any shuffle, however many there are;
+    only then are deliveries grouped per record.
     """
     late = F.unix_micros(F.col(S.DELIVERY_TS)) > (
         (F.unix_date("FL_DATE").cast("bigint") + late_after_days) * F.lit(86_400_000_000))
-    per_delivery = (
-        flights.repartition(S.RECORD_KEY)
-        .groupBy(S.RECORD_KEY, S.DELIVERY_TS)
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late"))
-    )
+    per_delivery = flights.groupBy(S.RECORD_KEY, S.DELIVERY_TS).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late"))
     per_record = per_delivery.groupBy(S.RECORD_KEY).agg(
         F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("deliveries"), F.sum("late").alias("late"))
     return per_record.agg(

@@ -69,3 +69,23 @@ def test_distinct_estimates_within_five_percent(spark, medium_dir):
     bad = est.filter((F.abs(F.col("dest_count") - F.col("d")) > 0.05 * F.col("d"))
                      | (F.abs(F.col("record_count") - F.col("r")) > 0.05 * F.col("r")))
     assert bad.count() == 0
+
+
+def test_keys_and_lateness_ignore_session_time_zone(spark, medium_dir):
+    """Hashes, UTC day boundaries and hour windows give the same rows in any session time zone."""
+    from tarmac.plans import feed
+
+    def snapshot():
+        sample = sorted(r.record_id for r in reports.seeded_sample(spark, medium_dir).collect())
+        late = {(r.MKT_CARRIER, r.flight_month): r.late_rows for r in feed.late_delivery_report(spark, medium_dir).collect()}
+        dup = tuple(feed.delivery_duplicates(spark, medium_dir).first())
+        return sample, late, dup
+
+    before = snapshot()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+        after = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
