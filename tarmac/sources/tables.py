@@ -29,15 +29,32 @@ def flights(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, FLIGHTS)
 
 
+# Timestamps in CSV keep microseconds and name their offset, so they read back
+# as the same instant in any session time zone.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def read_csv(spark: SparkSession, path: str, schema=None, infer: bool = False) -> DataFrame:
     """Read headed CSV files.  With a schema nothing is inferred; without one,
     types are inferred only when asked, since inference is an extra pass."""
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    reader = (spark.read.option("header", True).option("mode", "PERMISSIVE")
+              .option("timestampFormat", CSV_TIMESTAMP_FORMAT))
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", infer).csv(path)
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write headed CSV files that `read_csv` reads back unchanged, replacing `path`.
+
+    Values keep their leading and trailing spaces (Spark trims them on write by default).
+    """
+    (df.write.mode("overwrite").option("header", True)
+     .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
+
+
 def read_flight_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headed flight CSV files read against the fixed flight schema."""
     return read_csv(spark, path, schema=S.FLIGHT_SCHEMA)
