@@ -170,6 +170,20 @@ def _actual_vs_predicted(scored: DataFrame) -> DataFrame:
     return prepare.keyed_sample(trimmed, 0.01, 42).select(*S.DELIVERY_KEY, S.TARGET, "prediction")
 
 
+def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """ROC points of the forest classifier's probability on held-out flights, one per distinct probability."""
+    rows = _rows(spark, folder)
+    scored = learn.classify(learn.fit_forest_classifier(_train(rows)), _test(rows))
+    return metrics.roc_points(scored, S.LABEL, "probability")
+
+
+def calibration_bins(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out flights per tenth of the forest's predicted probability, with the observed delayed share."""
+    rows = _rows(spark, folder)
+    scored = learn.classify(learn.fit_forest_classifier(_train(rows)), _test(rows))
+    return metrics.calibration(scored, S.LABEL, "probability", 10)
+
+
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout metrics of the forest classifier, the logistic model and the forest regressor."""
     rows = cut_lineage(_rows(spark, folder))

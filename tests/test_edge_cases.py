@@ -176,3 +176,21 @@ def test_csv_reader_quotes_empty_and_dates(spark, tmp_path):
 
     r = read_csv(spark, str(path), schema="name string, note string, day date").first()
     assert r.name == "Hub, Small" and r.note is None and str(r.day) == "2025-03-04"
+
+
+def test_roc_points_by_brute_force(spark):
+    rows = [(0.0, 0.1), (0.0, 0.4), (1.0, 0.35), (1.0, 0.8), (0.0, 0.8), (1.0, 0.9)]
+    df = spark.createDataFrame(rows, "label double, score double")
+    got = {r.threshold: (r.false_positive_rate, r.true_positive_rate)
+           for r in metrics.roc_points(df, "label", "score").collect()}
+    for t in {s for _, s in rows}:
+        tp = sum(1 for y, s in rows if s >= t and y == 1.0)
+        fp = sum(1 for y, s in rows if s >= t and y == 0.0)
+        assert got[t] == pytest.approx((fp / 3, tp / 3))
+    assert metrics.roc_points(df.filter("label = 1"), "label", "score").count() == 0
+
+
+def test_calibration_bins(spark):
+    df = spark.createDataFrame([(0.0, 0.05), (1.0, 0.95), (1.0, 1.0), (0.0, 0.55)], "label double, probability double")
+    got = {r.bin: (r.rows, r.observed_share) for r in metrics.calibration(df).collect()}
+    assert got == {1: (1, 0.0), 6: (1, 0.0), 10: (2, 1.0)}
