@@ -141,7 +141,7 @@ def forest_regressor(spark: SparkSession, folder: str) -> DataFrame:
 def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Converged coefficients of the L2-regularised logistic model on scaled slots."""
     rows = _rows(spark, folder)
-    model = learn.fit_logistic(_train(rows), max_iter=500, tol=1e-12)
+    model = learn.fit_logistic(_train(rows), max_iter=1000, tol=1e-12, standardization=False)
     return learn.coefficients(model)
 
 

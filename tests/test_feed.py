@@ -144,3 +144,17 @@ def test_snapshot_versions(spark, tmp_path):
     snapshots.write_version(spark.range(7), table)
     assert snapshots.committed_versions(spark, table) == [1, 2, 10]
     assert snapshots.read_current(spark, table).count() == 7
+
+
+def test_corrections_match_brute_force(spark, medium_dir):
+    merged = _brute_force_upsert(medium_dir)
+    table = pd.read_parquet(f"{medium_dir}/flight_delays.parquet")
+    old = table.sort_values(["record_id", "report_ts"]).groupby("record_id").tail(1).set_index("record_id")
+    fed = merged[(merged._src == 1) & merged.record_id.isin(old.index)].set_index("record_id")
+    got = plans.record_corrections(spark, medium_dir).toPandas().set_index("record_id")
+    assert sorted(got.index) == sorted(fed.index)
+    for rid, row in got.iterrows():
+        a, b = old.loc[rid, "ARR_DELAY"], fed.loc[rid, "ARR_DELAY"]
+        same = (pd.isna(a) and pd.isna(b)) or a == b
+        assert row.arr_changed == (not same)
+        assert (pd.isna(row.new_arr_delay) and pd.isna(b)) or row.new_arr_delay == b
