@@ -7,8 +7,9 @@ Two treatments of missing values:
 * ``pairwise`` -- only rows where both values are present take part, with both
   standard deviations taken over those same rows.
 
-Every (column, mode) pair is three aggregate expressions of one `agg`, so the
-table is scanned once for all of them.  A constant column, fewer than two rows
+Every (column, mode) pair is three aggregate expressions of one `agg`, and
+the pairs are grouped into as few aggregates as code generation allows, so
+each feature column is read once.  A constant column, fewer than two rows
 or a failing column yields NULL for that pair only.
 """
 
@@ -34,13 +35,11 @@ def correlation_expr(x: Column, y: Column) -> Column:
     return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
 
 
-def correlations(
-    df: DataFrame,
-    target: str,
-    cols: Sequence[str],
-    modes: Sequence[str] = MODES,
-) -> DataFrame:
-    """One row per (feature, mode): the Pearson correlation of the feature with `target`."""
+# Buffer fields per (column, mode): covar_samp 4, two stddev_samp 3 each.
+_PAIR_FIELDS = 10
+
+
+def _correlation_chunk(df: DataFrame, target: str, cols: Sequence[str], modes: Sequence[str]) -> DataFrame:
     aggs, items = [], []
     for i, name in enumerate(cols):
         for mode in modes:
@@ -60,6 +59,25 @@ def correlations(
     return df.agg(*aggs).select(F.inline(F.array(*items)))
 
 
+def correlations(
+    df: DataFrame,
+    target: str,
+    cols: Sequence[str],
+    modes: Sequence[str] = MODES,
+) -> DataFrame:
+    """One row per (feature, mode): the Pearson correlation of the feature with `target`.
+
+    Features are split into chunks whose aggregation buffers stay within
+    whole-stage code generation's field limit; each chunk reads its own
+    feature columns and the target.
+    """
+    from tarmac.operators.profile import chunked, union_all
+
+    per_feature = _PAIR_FIELDS * max(1, len(modes))
+    parts = chunked(list(cols), weight=lambda _: per_feature)
+    return union_all([_correlation_chunk(df, target, part, modes) for part in parts])
+
+
 def ranked_correlations(corr: DataFrame, mode: str = "zero") -> DataFrame:
     """Correlations of one mode, failures dropped, most negative first, negatives flagged."""
     from tarmac.operators.segments import with_rank

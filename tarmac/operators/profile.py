@@ -1,8 +1,12 @@
 """Table profiles: schema, shape, missing values and numeric summaries.
 
-Each profile is one aggregate over the table, so the table is scanned once
-however many columns are profiled; the wide result row is then turned into
-one row per column with `inline`, which runs on the single aggregated row.
+A profile aggregates many columns at once.  Spark compiles an aggregate into
+one generated function only while its buffers hold at most 100 fields
+(`spark.sql.codegen.maxFields`); beyond that it interprets the aggregate,
+several times slower.  So the columns are split into chunks whose buffers fit,
+each chunk is one aggregate, and the chunks' rows are unioned.  Parquet is
+columnar, so every column is still read exactly once.  Each chunk's single
+result row is turned into one row per column with `inline`.
 """
 
 from __future__ import annotations
@@ -37,36 +41,73 @@ def _floating(dt: T.DataType) -> bool:
     return isinstance(dt, (T.DoubleType, T.FloatType))
 
 
-def missing_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """NULL, NaN and total missing values per column.
+CODEGEN_FIELDS = 96
 
-    NaN is only tested on float and double columns; empty strings are values.
-    """
-    fields = [f for f in df.schema.fields if cols is None or f.name in set(cols)]
-    aggs = []
+
+def chunked(items: Sequence, width: int = 0, weight=None, budget: int = CODEGEN_FIELDS) -> list[list]:
+    """Consecutive chunks of `items`: at most `width` items each, or, given a
+    `weight` per item, as few chunks as keep each chunk's total within `budget`."""
+    if weight is None:
+        width = max(1, width)
+        return [list(items[i:i + width]) for i in range(0, len(items), width)]
+    out, current, used = [], [], 0
+    for item in items:
+        w = weight(item)
+        if current and used + w > budget:
+            out.append(current)
+            current, used = [], 0
+        current.append(item)
+        used += w
+    if current:
+        out.append(current)
+    return out
+
+
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _missing_fields(f: T.StructField) -> int:
+    """Aggregation-buffer fields one column adds to a missing-value profile."""
+    return 2 if _floating(f.dataType) else 1
+
+
+def _missing_chunk(df: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
+    aggs, items = [], []
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
         aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
-        nan = F.count_if(F.isnan(c)) if _floating(f.dataType) else F.lit(0).cast("bigint")
-        aggs.append(nan.alias(f"x{i}"))
-    wide = df.agg(*aggs)
-    items = [
-        F.struct(
+        if _floating(f.dataType):
+            aggs.append(F.count_if(F.isnan(c)).alias(f"x{i}"))
+            nan = F.col(f"x{i}")
+        else:
+            nan = F.lit(0).cast("bigint")
+        items.append(F.struct(
             F.lit(f.name).alias("column_name"),
             F.col(f"n{i}").alias("null_count"),
-            F.col(f"x{i}").alias("nan_count"),
-            (F.col(f"n{i}") + F.col(f"x{i}")).alias("missing_count"),
-        )
-        for i, f in enumerate(fields)
-    ]
-    return wide.select(F.inline(F.array(*items)))
+            nan.alias("nan_count"),
+            (F.col(f"n{i}") + nan).alias("missing_count"),
+        ))
+    return df.agg(*aggs).select(F.inline(F.array(*items)))
 
 
-def summarize(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Count, mean, sample standard deviation, min and max per column, one typed row each.
+def missing_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """NULL, NaN and total missing values per column.
 
-    NULLs are skipped; a NaN makes mean, deviation and max NaN.
+    NaN is only tested on float and double columns; empty strings are values.
     """
+    fields = [f for f in df.schema.fields if cols is None or f.name in set(cols)]
+    return union_all([_missing_chunk(df, part) for part in chunked(fields, weight=_missing_fields)])
+
+
+# Buffer fields per summarised column: count 1, avg 2, stddev_samp 3, min 1, max 1.
+_SUMMARY_FIELDS = 8
+
+
+def _summary_chunk(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     aggs = []
     for i, name in enumerate(cols):
         c = F.col(f"`{name}`")
@@ -77,7 +118,6 @@ def summarize(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             F.min(c).cast("double").alias(f"lo{i}"),
             F.max(c).cast("double").alias(f"hi{i}"),
         ]
-    wide = df.agg(*aggs)
     items = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -89,4 +129,13 @@ def summarize(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         )
         for i, name in enumerate(cols)
     ]
-    return wide.select(F.inline(F.array(*items)))
+    return df.agg(*aggs).select(F.inline(F.array(*items)))
+
+
+def summarize(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Count, mean, sample standard deviation, min and max per column, one typed row each.
+
+    NULLs are skipped; a NaN makes mean, deviation and max NaN.
+    """
+    cols = list(cols)
+    return union_all([_summary_chunk(df, part) for part in chunked(cols, weight=lambda _: _SUMMARY_FIELDS)])
