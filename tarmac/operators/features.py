@@ -48,6 +48,13 @@ def fit_features(train: DataFrame, scale: bool = False) -> PipelineModel:
     return Pipeline(stages=stages).fit(train)
 
 
+def with_scaler(features: PipelineModel, train: DataFrame) -> PipelineModel:
+    """The fitted indexer and assembler followed by a scaler fitted on the same training rows."""
+    if scales(features):
+        return features
+    return PipelineModel(stages=[*features.stages, scaler().fit(features.transform(train))])
+
+
 def indexer_of(model: PipelineModel) -> StringIndexerModel:
     return next(s for s in model.stages if isinstance(s, StringIndexerModel))
 

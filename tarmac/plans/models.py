@@ -190,19 +190,23 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     train, test = _train(rows), _test(rows)
     shared = feats.fit_features(train)
     forest = learn.fit_forest_classifier(train, features=shared)
-    logistic = learn.fit_logistic(train)
+    logistic = learn.fit_logistic(train, features=feats.with_scaler(shared, train))
     regressor = learn.fit_forest_regressor(train, features=shared)
     return _comparison(forest, logistic, regressor, test)
 
 
 def _comparison(forest: PipelineModel, logistic: PipelineModel, regressor: PipelineModel,
                 test: DataFrame) -> DataFrame:
+    """Each model scores the held-out rows once; the scores are checkpointed and every
+    metric of that model reads them."""
+    keep = [S.LABEL, S.TARGET, "probability", "prediction"]
+    by_forest = cut_lineage(learn.classify(forest, test).select(*keep))
+    by_logistic = cut_lineage(learn.classify(logistic, test).select(*keep))
+    by_regressor = cut_lineage(learn.regress(regressor, test).select(S.TARGET, "prediction"))
     parts = [
-        metrics.class_report(learn.classify(forest, test)).select(
-            F.lit("forest_classifier").alias("model"), "metric", "value"),
-        metrics.class_report(learn.classify(logistic, test)).select(
-            F.lit("logistic_classifier").alias("model"), "metric", "value"),
-        metrics.regression_report(learn.regress(regressor, test), S.TARGET).select(
+        metrics.class_report(by_forest).select(F.lit("forest_classifier").alias("model"), "metric", "value"),
+        metrics.class_report(by_logistic).select(F.lit("logistic_classifier").alias("model"), "metric", "value"),
+        metrics.regression_report(by_regressor, S.TARGET).select(
             F.lit("forest_regressor").alias("model"), "metric", "value"),
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -222,8 +226,9 @@ def train_and_export_classifier(flight_table: DataFrame, out_dir: str) -> dict[s
     rows = modelling_rows(flight_table).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train, test = _train(rows), _test(rows)
-        forest = learn.fit_forest_classifier(train)
-        logistic = learn.fit_logistic(train)
+        shared = feats.fit_features(train)
+        forest = learn.fit_forest_classifier(train, features=shared)
+        logistic = learn.fit_logistic(train, features=feats.with_scaler(shared, train))
         scored = learn.classify(forest, test).persist(StorageLevel.MEMORY_AND_DISK)
         paths = {name: f"{out_dir}/{name}" for name in
                  ("predictions", "metrics", "row_funnel", "class_balance", "feature_importance")}
