@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
-def small_side(dim: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """`dim` hinted for broadcast when it holds at most `max_rows` rows, else unchanged."""
-    n = dim.limit(max_rows + 1).count()
+def small_side(dim: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+               bounded_by: DataFrame | None = None) -> DataFrame:
+    """`dim` hinted for broadcast when it holds at most `max_rows` rows, else unchanged.
+
+    `bounded_by` may name a table known to have at least as many rows as `dim`
+    (for example the table `dim` was deduplicated from), when counting it is cheaper.
+    """
+    n = (dim if bounded_by is None else bounded_by).limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim
 
 

@@ -102,10 +102,12 @@ def flight_weather_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Each flight with its origin's latest weather for the flight date, and whether it differs
     from the values stored on the flight."""
     f = flights(spark, folder)
-    w = versions.current_weather(read_table(spark, folder, WEATHER)).select(
+    observations = read_table(spark, folder, WEATHER)
+    w = versions.current_weather(observations).select(
         F.col("airport_code").alias("_ap"), F.col("obs_date").alias("_day"),
         *[F.col(c).alias(f"_w_{c}") for c in S.WEATHER_COLUMNS], F.lit(True).alias("_matched"))
-    joined = f.join(small_side(w), (f["ORIGIN"] == F.col("_ap")) & (f["FL_DATE"] == F.col("_day")), "left")
+    side = small_side(w, bounded_by=observations.select("airport_code"))
+    joined = f.join(side, (f["ORIGIN"] == F.col("_ap")) & (f["FL_DATE"] == F.col("_day")), "left")
     differs = F.lit(False)
     for c in S.WEATHER_COLUMNS:
         differs = differs | ~F.col(f"_w_{c}").eqNullSafe(F.col(c))
@@ -126,6 +128,25 @@ FROM flight_delays f LEFT JOIN w ON w.airport_code = f.ORIGIN AND w.obs_date = f
 """
 
 
+def weather_revision_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per origin: flights, flights with an observation for their date, and flights whose stored
+    weather differs from the latest revision, with that share."""
+    enriched = flight_weather_enrichment(spark, folder)
+    return enriched.groupBy("ORIGIN").agg(
+        F.count(F.lit(1)).alias("flight_count"),
+        F.count("changed").alias("matched_count"),
+        F.count_if(F.col("changed")).alias("changed_count"),
+    ).withColumn("changed_share", F.try_divide(F.col("changed_count"), F.col("matched_count")))
+
+
+WEATHER_REVISION_IMPACT_SQL = f"""
+SELECT ORIGIN, count(*)::BIGINT AS flight_count, count(changed)::BIGINT AS matched_count,
+       count_if(changed)::BIGINT AS changed_count,
+       count_if(changed) / nullif(count(changed), 0) AS changed_share
+FROM ({FLIGHT_WEATHER_ENRICHMENT_SQL}) GROUP BY ORIGIN
+"""
+
+
 def delivery_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Re-delivered and corrected records, and late deliveries, in the delivered table."""
     return versions.delivery_profile(flights(spark, folder))
