@@ -158,3 +158,14 @@ def test_corrections_match_brute_force(spark, medium_dir):
         same = (pd.isna(a) and pd.isna(b)) or a == b
         assert row.arr_changed == (not same)
         assert (pd.isna(row.new_arr_delay) and pd.isna(b)) or row.new_arr_delay == b
+
+
+def test_ingest_job_publishes_rows_and_quarantine(spark, odd_dir, tmp_path):
+    lines = spark.read.parquet(f"{odd_dir}/feed_lines.parquet")
+    out = plans.ingest_feed(lines, str(tmp_path / "feed"))
+    good, bad = spark.read.parquet(out["flights"]), spark.read.parquet(out["quarantine"])
+    audit = feed.file_audit(feed.classify_lines(lines)).agg(
+        F.sum("valid_lines").alias("v"), F.sum("quarantined_lines").alias("q")).first()
+    assert good.count() == audit.v and bad.count() == audit.q
+    assert good.columns == S.FLIGHT_COLUMN_NAMES + ["file_name", "line_no"]
+    assert snapshots.current_path(spark, str(tmp_path / "feed" / "flights")) == out["flights"]

@@ -56,3 +56,20 @@ def test_no_python_in_plans(spark, medium_dir, query):
 def test_reference_tables_are_broadcast(spark, medium_dir):
     plan = _plan(reference.delay_by_airport_class(spark, medium_dir))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_merge_shuffles_once_after_a_partial_top_one(spark, medium_dir):
+    from tarmac.operators import versions
+    from tarmac.sources import feed as landing
+    from tarmac.sources.tables import flights
+
+    rows = landing.valid_rows(landing.classify_lines(spark.read.parquet(f"{medium_dir}/feed_lines.parquet")))
+    plan = _plan(versions.merge_feed(flights(spark, medium_dir), rows))
+    assert plan.count("Exchange hashpartitioning(record_id") == 1
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_airport_classes_aggregate_before_joining(spark, medium_dir):
+    plan = _plan(reference.delay_by_airport_class(spark, medium_dir))
+    join_at = plan.index("BroadcastHashJoin")
+    assert "HashAggregate(keys=[ORIGIN" in plan[join_at:]
