@@ -1,6 +1,6 @@
 """Tables behind charts, computed on the executors.
 
-A histogram never brings values to the driver: the bounds come from a scalar
+A histogram never brings values to Spark's driver: the bounds come from a scalar
 subquery (Spark merges the min and max into one aggregate job), every value is
 bucketed where it lies, and only the per-bin counts are shuffled.
 """
