@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import bpe, language, mixing, pii, quality, toxicity
+from tarmac.llm import bpe, language, mixing, pii, quality, substrings, toxicity
 from tarmac.llm.common import add_text_columns, held_out, ship_package
 
 
@@ -83,3 +83,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     rules = quality.order_rules(measured, quality.standard_rules())
     return measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                            base.fails.alias("base_failed"), quality.passes([base, *rules]).alias("kept"))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages that an earlier one has?"""
+    def digest(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    return substrings.remove_repeats(table(spark, folder, "documents"), finish=digest, kept="kept string") \
+        .withColumnRenamed("kept", "kept_sha256")

@@ -32,7 +32,7 @@ TOXIC_WORDS = 1024
 CODE_BYTES = 8
 #: The zstandard hash tables leave out the last bytes of a dictionary.
 TAIL = b"\0" * 8
-PARTS = 3
+PARTS = 8
 
 
 @dataclass
@@ -138,8 +138,8 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> list[float]:
 def train(texts: list[tuple[str, int]]) -> ToxicityModel:
     """Fit dictionaries and calibration to (text, label) pairs; label 1 is toxic.
 
-    The calibration sees each text scored by dictionaries from the other
-    two thirds.  Without texts of both labels, or where no word tells them
+    The calibration sees each text scored by dictionaries that were made
+    without it.  Without texts of both labels, or where no word tells them
     apart, the model scores every text with the share of toxic texts, at most 0.5.
     """
     docs = _without_copies(sorted(texts))
