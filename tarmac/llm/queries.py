@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import bpe, language, mixing, pii, quality, substrings, toxicity
+from tarmac.llm import bpe, jaccard, language, mixing, pii, quality, substrings, toxicity
 from tarmac.llm.common import add_text_columns, held_out, ship_package
 
 
@@ -92,3 +92,8 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
     return substrings.remove_repeats(table(spark, folder, "documents"), finish=digest, kept="kept string") \
         .withColumnRenamed("kept", "kept_sha256")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near copies of each other?"""
+    return jaccard.near_duplicates(table(spark, folder, "documents"))
