@@ -174,6 +174,28 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     their own component; a row with a NULL key counts for others, but never names
     a component.  Repeated rows stay.
     """
+    known = _grouped(df, key, text)
+    least = known.where("n > 0").groupBy("component").agg(F.min("key").alias("component_id"))
+    return known.join(least, "component", "left").select(
+        F.col("key").alias(key), F.col("n").cast("long").alias("n_shingles"),
+        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("key")).alias("component_id"))
+
+
+def one_of_each(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of `df`, with only the one with the smallest key left of each group of near copies.
+
+    Rows without words all stay, except for repeats of the same key and text.
+    """
+    known = _grouped(df, key, text)
+    first = F.min_by("row", F.struct(F.col("key").isNull(), "key", "row")).alias("__row")
+    kept = known.where("n > 0").groupBy("component").agg(first).select("__row")
+    kept = kept.union(known.where("n = 0").select("row").distinct())
+    named = df.withColumn("__row", F.xxhash64(F.col(key).cast("long"), F.coalesce(F.col(text).cast("string"), F.lit(""))))
+    return named.join(kept, "__row", "left_semi").dropDuplicates(["__row"]).select(df.columns)
+
+
+def _grouped(df: DataFrame, key: str, text: str) -> DataFrame:
+    """For each row: key, `row` (a hash of key and text), `n` shingles, and `component`, a number for its group."""
     rows = df.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     rows = rows.withColumn("row", F.xxhash64("key", "text"))
 
@@ -215,11 +237,5 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
         more = _compare(rows, tiles, parts)
         groups = connected_components(edges.union(more))
 
-    named = known.where("n > 0").join(groups, known["set"] == groups["node"], "left").select(
-        "key", "set", F.coalesce("component", "set").alias("component"))
-    sets = named.select("set", "component").distinct()
-    least = named.groupBy("component").agg(F.min("key").alias("component_id"))
-    names = sets.join(least, "component").select("set", "component_id")
-    return known.join(names, "set", "left").select(
-        F.col("key").alias(key), F.col("n").cast("long").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("key")).alias("component_id"))
+    return known.join(groups, known["set"] == groups["node"], "left").select(
+        "key", "row", "n", F.coalesce("component", "set").alias("component"))

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import bpe, jaccard, language, mixing, pii, quality, substrings, toxicity
+from tarmac.llm import bpe, jaccard, language, mixing, pii, quality, search, substrings, toxicity, wrappers
 from tarmac.llm.common import add_text_columns, held_out, ship_package
 
 
@@ -97,3 +97,14 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies of each other?"""
     return jaccard.near_duplicates(table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What is the main text of each web page?"""
+    return wrappers.extract_pages(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which ten documents match each hundredth document best?"""
+    documents = table(spark, folder, "documents")
+    return search.top_k(documents, documents.where("doc_id % 100 = 0"))
