@@ -30,6 +30,8 @@ LINK = 75
 BITS = 2048
 TILE_ROWS = 1000
 GROUP_CHARACTERS = 5_000_000
+#: Three longs a row: 12 MB.
+BROADCAST_ROWS = 500_000
 #: Shingles that this many of SAMPLE_ROWS rows have count as frequent, and come last among a set's rarest.
 SAMPLE_ROWS = 20_000
 FREQUENT = 5
@@ -41,9 +43,8 @@ def shingle_sets(texts: Sequence[str], frequent: np.ndarray | None = None) -> It
 
     A to Z are lower-cased.  Fewer than five words make one shingle, none an empty set.
     """
-    lower = [t.translate(_LOWER) for t in texts]
-    for some in batches(lower):
-        words, ends = word_hashes(lower[some])
+    for some in batches(texts):
+        words, ends = word_hashes(texts[some], lower=True)
         shingles = windows(words, SHINGLE) >> np.uint64(1)
         if frequent is not None and len(frequent) and len(shingles):
             at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
@@ -55,9 +56,6 @@ def shingle_sets(texts: Sequence[str], frequent: np.ndarray | None = None) -> It
                 yield windows(words[start:end], end - start)[:int(end > start)] >> np.uint64(1)
 
 
-_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
-
-
 def _digest(items: np.ndarray) -> int:
     """One number for a set, whatever the order of its shingles."""
     return int(mix(np.array([mix(items & ~TOP_BIT).sum(dtype=np.uint64) + np.uint64(len(items))])).view(np.int64)[0])
@@ -163,7 +161,10 @@ def _compare(rows: DataFrame, tiles: DataFrame, parts: int) -> DataFrame:
             b += names[at[first[linked]]].tolist()
         return pd.DataFrame({"a": a, "b": b}, dtype=np.int64)
 
-    placed = rows.select("row", "text").join(tiles, "row").withColumn("part", F.pmod(F.xxhash64("tile"), F.lit(parts)))
+    # Few documents are in a tile: their names are sent to the texts while they fit, else both sides are shuffled.
+    tiles = cut_lineage(tiles.select("tile", "row", "set"))
+    small = tiles.count() <= BROADCAST_ROWS
+    placed = rows.select("row", "text").join(F.broadcast(tiles) if small else tiles, "row").withColumn("part", F.pmod(F.xxhash64("tile"), F.lit(parts)))
     return placed.select("part", "tile", "set", "text").groupBy("part").applyInPandas(join, "a long, b long")
 
 

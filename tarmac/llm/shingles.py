@@ -20,10 +20,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return (x ^ x >> np.uint64(32)) * _MIX
 
 
-def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, and where each text's words end.  Words are parted by ASCII white space."""
+def word_hashes(texts: Sequence[str], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, and where each text's words end.
+
+    Words are parted by ASCII white space; `lower` reads A to Z as a to z.
+    """
     raw = [t.encode() + b" " for t in texts]
-    data = np.frombuffer(b"".join(raw), np.uint8)
+    joined = b"".join(raw)
+    data = np.frombuffer(joined.lower() if lower else joined, np.uint8)
     space = _SPACE[data]
     first = ~space
     first[1:] &= space[:-1]
@@ -34,7 +38,9 @@ def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     solid = np.flatnonzero(~space)
     begins = np.flatnonzero(first[solid])
     place = np.arange(len(solid)) - np.repeat(begins, np.diff(np.append(begins, len(solid))))
-    values = _BYTE[place & 63, data[solid]] * (2 * (place >> 6) + 1).astype(np.uint64)
+    values = _BYTE.ravel()[(place & 63) << 8 | data[solid]]
+    if place.max() > 63:
+        values *= (2 * (place >> 6) + 1).astype(np.uint64)
     return mix(np.add.reduceat(values, begins)), ends
 
 
