@@ -66,16 +66,20 @@ def _rarest(items: np.ndarray) -> np.ndarray:
     return items[:len(items) - -(-LINK * len(items) // 100) + 1]
 
 
+def _bitmap(items: np.ndarray) -> np.ndarray:
+    """BITS bits, each set if an odd number of shingles falls on it.
+
+    Two bitmaps differ in no more bits than their sets have shingles of their own.
+    """
+    odd = np.bincount((items & np.uint64(BITS - 1)).astype(np.int64), minlength=BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def links(sets: list[np.ndarray]) -> np.ndarray:
     """For each set the first one of its group, where groups are joined by links between distinct sets."""
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
     size = np.array([len(sets[i]) for i in order])
-    bits = np.zeros((len(sets), BITS // 8), np.uint8)
-    for row, i in enumerate(order):
-        flags = np.zeros(BITS, bool)
-        flags[(sets[i] & np.uint64(BITS - 1)).astype(np.int64)] = True
-        bits[row] = np.packbits(flags)
-    bits = bits.view(np.uint64)
+    bits = np.array([_bitmap(sets[i]) for i in order]).view(np.uint64)
     group = np.arange(len(order))
     for i in range(len(order)):
         end = np.searchsorted(size, 100 * size[i] // LINK, "right")
@@ -168,6 +172,17 @@ def _compare(rows: DataFrame, tiles: DataFrame, parts: int) -> DataFrame:
     return placed.select("part", "tile", "set", "text").groupBy("part").applyInPandas(join, "a long, b long")
 
 
+def _may_link(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets that sizes and bitmaps don't rule out."""
+    side = lambda x: sets.select(F.col("set").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}"))
+    both = F.col("n_a") + F.col("n_b")
+    differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
+    most = F.floor((both - differ) / 2)
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where((100 * F.least("n_a", "n_b") >= LINK * F.greatest("n_a", "n_b")) & (100 * most >= LINK * (both - most)))
+            .select(pairs.columns))
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """For each row: key, `n_shingles` and `component_id`, the smallest key that links lead to.
 
@@ -202,19 +217,21 @@ def _grouped(df: DataFrame, key: str, text: str) -> DataFrame:
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [(len(s), _digest(s)) for s in shingle_sets(frame["text"].tolist())]
-            yield pd.DataFrame({"key": frame["key"].astype("Int64"), "row": frame["row"], "n": [n for n, _ in found],
-                                "set": [d for _, d in found], "chars": frame["text"].str.len()})
+            found = [(len(s), _digest(s), _bitmap(s)) for s in shingle_sets(frame["text"].tolist())]
+            yield pd.DataFrame({"key": frame["key"].astype("Int64"), "row": frame["row"], "n": [f[0] for f in found],
+                                "set": [f[1] for f in found], "bits": [f[2] for f in found], "chars": frame["text"].str.len()})
 
-    known = cut_lineage(rows.mapInPandas(describe, "key long, row long, n int, set long, chars long"))
+    known = cut_lineage(rows.mapInPandas(describe, "key long, row long, n int, set long, bits array<long>, chars long"))
     count, characters = known.agg(F.count(F.lit(1)), F.coalesce(F.sum("chars"), F.lit(0))).first()
     parts = max(8, characters // GROUP_CHARACTERS)
     shared = cut_lineage(_shared_shingles(rows, _frequent_shingles(rows, count), parts))
-    one_row = known.groupBy("set").agg(F.min("row").alias("row"))
+    sets = cut_lineage(known.groupBy("set").agg(F.min("row").alias("row"), F.first("n").alias("n"), F.first("bits").alias("bits")))
+    one_row = sets.select("set", "row")
 
     leader = shared.groupBy("shingle").agg(F.min("set").alias("leader"))
     together = shared.join(leader, "shingle").groupBy("set", "leader").agg(F.count(F.lit(1)).alias("times"))
-    chosen = (together.where("set != leader").groupBy("set")
+    together = _may_link(together.where("set != leader").toDF("a", "b", "times"), sets).toDF("set", "leader", "times")
+    chosen = (together.groupBy("set")
               .agg(F.max(F.struct("times", F.col("leader"))).alias("best")).select("set", F.col("best.leader").alias("leader")))
     chosen = cut_lineage(chosen)
     splits = chosen.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("splits"))
@@ -231,7 +248,8 @@ def _grouped(df: DataFrame, key: str, text: str) -> DataFrame:
     apart = cut_lineage(placed.join(apart.select("shingle"), "shingle"))
     other = apart.toDF("shingle", "set_b", "n_b", "component_b")
     pairs = (apart.join(other, "shingle").where("component < component_b")
-             .where((F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * LINK)).select("set", "set_b").distinct())
+             .select(F.col("set").alias("a"), F.col("set_b").alias("b")).distinct())
+    pairs = _may_link(pairs, sets).toDF("set", "set_b")
     pairs = cut_lineage(pairs.withColumn("tile", F.xxhash64("set", "set_b")))
     if not pairs.isEmpty():
         tiles = pairs.select("set", "tile").union(pairs.select("set_b", "tile")).join(one_row, "set")
