@@ -28,6 +28,8 @@ SHINGLE = 5
 #: Two sets link if 100 times their intersection is at least LINK times their union.
 LINK = 75
 BITS = 2048
+#: A bitmap fills up: sets of over LONG shingles have a second one, of so many bits.
+LONG, LONG_BITS = 1200, 32768
 TILE_ROWS = 1000
 GROUP_CHARACTERS = 5_000_000
 #: Three longs a row: 12 MB.
@@ -66,12 +68,12 @@ def _rarest(items: np.ndarray) -> np.ndarray:
     return items[:len(items) - -(-LINK * len(items) // 100) + 1]
 
 
-def _bitmap(items: np.ndarray) -> np.ndarray:
-    """BITS bits, each set if an odd number of shingles falls on it.
+def _bitmap(items: np.ndarray, size: int = BITS) -> np.ndarray:
+    """`size` bits, each set if an odd number of shingles falls on it.
 
     Two bitmaps differ in no more bits than their sets have shingles of their own.
     """
-    odd = np.bincount((items & np.uint64(BITS - 1)).astype(np.int64), minlength=BITS) & 1
+    odd = np.bincount((items & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
@@ -174,13 +176,19 @@ def _compare(rows: DataFrame, tiles: DataFrame, parts: int) -> DataFrame:
 
 def _may_link(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets that sizes and bitmaps don't rule out."""
-    side = lambda x: sets.select(F.col("set").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}"))
+    def side(x: str, bits: str) -> DataFrame:
+        return sets.select(F.col("set").alias(x), F.col("n").alias(f"n_{x}"), F.col(bits).alias(f"bits_{x}"))
+
     both = F.col("n_a") + F.col("n_b")
     differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
     most = F.floor((both - differ) / 2)
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where((100 * F.least("n_a", "n_b") >= LINK * F.greatest("n_a", "n_b")) & (100 * most >= LINK * (both - most)))
-            .select(pairs.columns))
+    bound = 100 * most >= LINK * (both - most)
+    left = (pairs.join(side("a", "bits"), "a").join(side("b", "bits"), "b")
+            .where((100 * F.least("n_a", "n_b") >= LINK * F.greatest("n_a", "n_b")) & bound)
+            .withColumn("long", F.least("n_a", "n_b") > LONG).select(*pairs.columns, "long"))
+    left = cut_lineage(left)
+    long = left.where("long").join(side("a", "long_bits"), "a").join(side("b", "long_bits"), "b").where(bound)
+    return left.where("not long").select(pairs.columns).union(long.select(pairs.columns))
 
 
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -217,15 +225,18 @@ def _grouped(df: DataFrame, key: str, text: str) -> DataFrame:
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [(len(s), _digest(s), _bitmap(s)) for s in shingle_sets(frame["text"].tolist())]
+            found = [(len(s), _digest(s), _bitmap(s), _bitmap(s, LONG_BITS) if len(s) > LONG else None)
+                     for s in shingle_sets(frame["text"].tolist())]
             yield pd.DataFrame({"key": frame["key"].astype("Int64"), "row": frame["row"], "n": [f[0] for f in found],
-                                "set": [f[1] for f in found], "bits": [f[2] for f in found], "chars": frame["text"].str.len()})
+                                "set": [f[1] for f in found], "bits": [f[2] for f in found],
+                                "long_bits": [f[3] for f in found], "chars": frame["text"].str.len()})
 
-    known = cut_lineage(rows.mapInPandas(describe, "key long, row long, n int, set long, bits array<long>, chars long"))
+    known = cut_lineage(rows.mapInPandas(describe, "key long, row long, n int, set long, bits array<long>, long_bits array<long>, chars long"))
     count, characters = known.agg(F.count(F.lit(1)), F.coalesce(F.sum("chars"), F.lit(0))).first()
     parts = max(8, characters // GROUP_CHARACTERS)
     shared = cut_lineage(_shared_shingles(rows, _frequent_shingles(rows, count), parts))
-    sets = cut_lineage(known.groupBy("set").agg(F.min("row").alias("row"), F.first("n").alias("n"), F.first("bits").alias("bits")))
+    sets = cut_lineage(known.groupBy("set").agg(F.min("row").alias("row"), F.first("n").alias("n"), F.first("bits").alias("bits"),
+                                                  F.first("long_bits").alias("long_bits")))
     one_row = sets.select("set", "row")
 
     leader = shared.groupBy("shingle").agg(F.min("set").alias("leader"))
