@@ -55,7 +55,7 @@ def windows(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def batches(texts: Sequence[str], characters: int = 6_000_000) -> Iterator[slice]:
+def batches(texts: Sequence[str], characters: int = 1_500_000) -> Iterator[slice]:
     """Slices of neighbouring texts with about so many characters each, one text at least."""
     start, size = 0, 0
     for i, t in enumerate(texts):
