@@ -31,12 +31,17 @@ def _zero_filled(name: str) -> Column:
 
 
 def correlation_expr(x: Column, y: Column) -> Column:
-    """covar_samp / (stddev_samp(x) * stddev_samp(y)); NULL when undefined."""
-    return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+    """covar_samp / (stddev_samp(x) * stddev_samp(y)); NULL when undefined.
+
+    A constant column is told by its least and largest value: its deviation, merged
+    from several partitions, may miss zero by a rounding error.
+    """
+    vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(vary, F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y)))
 
 
-# Buffer fields per (column, mode): covar_samp 4, two stddev_samp 3 each.
-_PAIR_FIELDS = 10
+# Buffer fields per (column, mode): covar_samp 4, two stddev_samp 3 each, two least and two largest values.
+_PAIR_FIELDS = 14
 
 
 def _correlation_chunk(df: DataFrame, target: str, cols: Sequence[str], modes: Sequence[str]) -> DataFrame:

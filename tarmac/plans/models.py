@@ -312,6 +312,12 @@ def mae(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.regression_errors(scored, S.TARGET).select("mae")
 
 
+def r2(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the arrival delay's variance that the departure delay explains as its prediction."""
+    scored = _fixed_scores(spark, folder).withColumn("prediction", F.col("score"))
+    return metrics.regression_errors(scored, S.TARGET).select("r2")
+
+
 def _fixed_sql() -> str:
     from tarmac.plans.reports import COMPLETE_CASES_SQL
 
@@ -357,6 +363,11 @@ WITH {_fixed_sql()}
 SELECT sqrt(avg((score - ARR_DELAY) * (score - ARR_DELAY))) AS rmse FROM c
 """
 
+R2_SQL = f"""
+WITH {_fixed_sql()}
+SELECT 1 - sum((score - ARR_DELAY) * (score - ARR_DELAY)) / (var_pop(ARR_DELAY) * count(*)) AS r2 FROM c
+"""
+
 MAE_SQL = f"""
 WITH {_fixed_sql()}
 SELECT avg(abs(score - ARR_DELAY)) AS mae FROM c

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac import schema as S
@@ -17,7 +17,8 @@ from tarmac.functions.columns import clock_hour, month_name, precip_band, turnar
 from tarmac.functions.columns import delay_band as band_of
 from tarmac.operators import charts, correlate, profile, quantiles, segments
 from tarmac.operators import prepare
-from tarmac.sources.tables import flights
+from tarmac.session import run_folder
+from tarmac.sources.tables import flights, read_flight_csv, write_csv
 
 # ---------------------------------------------------------------- segments
 
@@ -84,6 +85,34 @@ FROM flight_delays GROUP BY MKT_CARRIER, MONTH
 """
 
 
+def carrier_delay_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Which carriers get worse?  The change in mean arrival delay from the month before, by carrier and month."""
+    months = (flights(spark, folder).where(F.col("MONTH").isNotNull()).groupBy("MKT_CARRIER", "MONTH")
+              .agg(F.avg("ARR_DELAY").cast("double").alias("avg_arr_delay")))
+    last = Window.partitionBy("MKT_CARRIER").orderBy("MONTH").rangeBetween(-1, -1)
+    change = F.col("avg_arr_delay") - F.col("prev_avg_arr_delay")
+    return (months.withColumn("prev_avg_arr_delay", F.max("avg_arr_delay").over(last)).withColumn("change", change)
+            .withColumn("getting_worse", F.when(~F.isnan("change"), F.col("change") > 0)))
+
+
+CARRIER_DELAY_TREND_SQL = """
+WITH m AS (SELECT MKT_CARRIER, MONTH, avg(ARR_DELAY) AS a FROM flight_delays WHERE MONTH IS NOT NULL GROUP BY ALL)
+SELECT m.MKT_CARRIER, m.MONTH, m.a AS avg_arr_delay, p.a AS prev_avg_arr_delay, m.a - p.a AS change,
+       CASE WHEN NOT isnan(m.a - p.a) THEN m.a - p.a > 0 END AS getting_worse
+FROM m LEFT JOIN m p ON p.MKT_CARRIER IS NOT DISTINCT FROM m.MKT_CARRIER AND p.MONTH = m.MONTH - 1
+"""
+
+
+def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the flight table as headed CSV files and load it from them, unchanged."""
+    path = run_folder(spark, "flights-csv")
+    write_csv(flights(spark, folder), path)
+    return read_flight_csv(spark, path)
+
+
+CSV_SCAN_SQL = "SELECT * FROM flight_delays"
+
+
 def weather_band_delays(spark: SparkSession, folder: str) -> DataFrame:
     """Delay measures per band of the origin's daily precipitation."""
     return segments.segment_stats(flights(spark, folder), [precip_band("precip_in").alias("precip_band")])

@@ -24,9 +24,11 @@ from tarmac import schema as S
 HEADER = ",".join(S.FLIGHT_COLUMN_NAMES)
 FIELD_COUNT = len(S.FLIGHT_COLUMNS)
 
-# A comma followed by an even number of double quotes up to the end of the line
-# lies outside any quoted field.
-_SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field that starts with a double quote runs to its closing quote, which a comma
+# or the line's end follows; any other field runs to the next comma.  The repeats
+# give nothing back, so time and stack don't grow with the number of quotes.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = f",({_QUOTED}(?=,|$)|[^,]*+)"
 _INTEGER = r"^-?[0-9]+$"
 _DECIMAL = r"^(-?[0-9]+(\.[0-9]+)?|NaN)$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -81,11 +83,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         text.alias("_text"),
     )
     has_quote = F.instr(F.col("_text"), '"') > 0
-    fields = F.when(has_quote, F.split(F.col("_text"), _SPLIT_OUTSIDE_QUOTES, -1)).otherwise(
+    fields = F.when(has_quote, F.regexp_extract_all(F.concat(F.lit(","), "_text"), F.lit(_FIELD), F.lit(1))).otherwise(
         F.split(F.col("_text"), ",", -1))
-    quotes = F.length(F.col("_text")) - F.length(F.replace(F.col("_text"), F.lit('"'), F.lit("")))
+    left_open = has_quote & F.exists("_fields", lambda f: f.startswith('"') & ~f.rlike(f"\\A{_QUOTED}\\z"))
     split = staged.withColumn("_fields", fields).withColumn(
-        "_shape_ok", (F.size("_fields") == FIELD_COUNT) & (quotes % 2 == 0))
+        "_shape_ok", (F.size("_fields") == FIELD_COUNT) & ~left_open)
     raws = {name: unquote(F.try_element_at(F.col("_fields"), F.lit(i + 1)))
             for i, (name, _) in enumerate(S.FLIGHT_COLUMNS)}
     split = split.select("file_name", "line_no", "line", "kind", "_shape_ok",

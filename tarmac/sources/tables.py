@@ -34,25 +34,27 @@ def flights(spark: SparkSession, folder: str) -> DataFrame:
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+# Doubled quotes stand for one quote, fields may hold line breaks and outer spaces,
+# "" is the empty text and nothing at all is NULL.
+CSV_OPTIONS = {"header": True, "timestampFormat": CSV_TIMESTAMP_FORMAT, "quote": '"', "escape": '"', "lineSep": "\n",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: What the reader makes of a field with nothing in it before it turns it into NULL; no text may read like this.
+_NOTHING = "\x00NULL\x00"
+
+
 def read_csv(spark: SparkSession, path: str, schema=None, infer: bool = False) -> DataFrame:
-    """Read headed CSV files.  With a schema nothing is inferred; without one,
-    types are inferred only when asked, since inference is an extra pass."""
-    reader = (spark.read.option("header", True).option("mode", "PERMISSIVE")
-              .option("timestampFormat", CSV_TIMESTAMP_FORMAT))
+    """Read headed CSV files.  With a schema nothing is inferred, and a value that
+    doesn't fit its column's type ends the job with a message that names the line;
+    without one, types are inferred only when asked, since inference is an extra pass."""
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=True, nullValue=_NOTHING, emptyValue="", mode="FAILFAST")
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", infer).csv(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write headed CSV files that `read_csv` reads back unchanged, replacing `path`.
-
-    Values keep their leading and trailing spaces (Spark trims them on write by default).
-    """
-    (df.write.mode("overwrite").option("header", True)
-     .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+    """Write headed CSV files that `read_csv` reads back unchanged, replacing `path`."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS, nullValue="", emptyValue='""').csv(path)
 
 
 def read_flight_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import csv
 import datetime as dt
 import re
 
@@ -47,6 +46,33 @@ def _parse(text: str, kind: str):
     return text
 
 
+def split_fields(text: str):
+    """The line's fields, or None if a field that starts with a quote doesn't end with its closing quote."""
+    fields, at = [], 0
+    while True:
+        if text[at:at + 1] == '"':
+            value, at = "", at + 1
+            while True:
+                end = text.find('"', at)
+                if end < 0:
+                    return None
+                value += text[at:end]
+                at = end + 1
+                if text[at:at + 1] != '"':
+                    break
+                value, at = value + '"', at + 1
+            if at < len(text) and text[at] != ",":
+                return None
+        else:
+            end = text.find(",", at)
+            end = len(text) if end < 0 else end
+            value, at = text[at:end], end
+        fields.append(value)
+        if at >= len(text):
+            return fields
+        at += 1
+
+
 def classify(line: str):
     """('blank' | 'header' | 'data', reason or None, typed values or None)."""
     text = clean(line)
@@ -54,10 +80,8 @@ def classify(line: str):
         return "blank", None, None
     if text == HEADER:
         return "header", None, None
-    if text.count('"') % 2:
-        return "data", "field_count", None
-    fields = next(csv.reader([text]))
-    if len(fields) != len(S.FLIGHT_COLUMNS):
+    fields = split_fields(text)
+    if fields is None or len(fields) != len(S.FLIGHT_COLUMNS):
         return "data", "field_count", None
     if fields[0] == "" or fields[-1] == "":
         return "data", "missing_key", None
