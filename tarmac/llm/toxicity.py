@@ -13,6 +13,7 @@ which the dictionaries have not seen.
 from __future__ import annotations
 
 import re
+import sys
 import zlib
 from collections import Counter
 from dataclasses import dataclass, field
@@ -92,7 +93,7 @@ def _without_copies(texts: list[tuple[str, int]]) -> list[tuple[list[str], int]]
     seen: set[tuple[int, int]] = set()
     kept = []
     for text, label in texts:
-        words = LETTERS.findall(text.lower())
+        words = [sys.intern(w) for w in LETTERS.findall(text.lower())]
         least = sorted({zlib.crc32(" ".join(words[i:i + 5]).encode()) for i in range(max(1, len(words) - 4))})[:4]
         if not any((h, label) in seen for h in least):
             kept.append((words, label))
