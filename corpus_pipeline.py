@@ -52,7 +52,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document's id, source and token ids."""
     ship_package(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return bpe.encode(docs.select("doc_id", "source", "text"), bpe.load_tokenizer(docs, path)).drop("text", "token_starts")
+    return bpe.encode(docs.select("doc_id", "source", "text"), bpe.load_tokenizer(docs, path), starts=False).drop("text")
 
 
 STAGES = [

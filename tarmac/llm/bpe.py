@@ -12,15 +12,18 @@ from __future__ import annotations
 import base64
 import re
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from tokenizers import Tokenizer, models
 
-from tarmac.llm.common import add_text_columns
+from tarmac.llm.shingles import batches
 
 #: Unicode's White_Space; \s would also match the separators U+001C to U+001F.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -134,17 +137,31 @@ def load_tokenizer(df: DataFrame, path: str) -> str:
     return tokenizer_json(bytes(df.sparkSession.read.format("binaryFile").load(path).select("content").first()[0]))
 
 
-def encode(df: DataFrame, model: str, text: str = "text") -> DataFrame:
-    """Add `token_ids` and, for each id, `token_starts`, its character's position in the text.
+def encode(df: DataFrame, model: str, text: str = "text", starts: bool = True) -> DataFrame:
+    """Add `token_ids` and, if `starts`, for each id `token_starts`, its character's position in the text.
 
-    A NULL or empty text has no tokens.  Special tokens' strings are ordinary text.
+    A NULL or empty text has no tokens.  Special tokens' strings are ordinary
+    text.  Columns of `df` that have these names are replaced.
     """
-
-    def compute(texts):
-        ids = [codec(model).encode(t) for t in texts]
-        return {"token_ids": ids, "token_starts": [codec(model).offsets(i) for i in ids]}
-
-    return add_text_columns(df, text, compute, "token_ids array<int>, token_starts array<int>")
+    names = ["token_ids"] + ["token_starts"] * starts
+    kept = df.drop(*names)
+    schema = StructType([*kept.schema, *[StructField(n, ArrayType(IntegerType())) for n in names]])
+
+    def lists(rows: list[list[int]]) -> pa.ListArray:
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)], dtype=np.int32),
+                                        np.fromiter(chain.from_iterable(rows), np.int32))
+
+    def compute(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A few texts at a time, so that memory depends on the longest text, not on the rows of a batch.
+        for frame in frames:
+            texts = [t or "" for t in frame.column(frame.num_columns - 1).to_pylist()]
+            for some in batches(texts):
+                ids = [codec(model).encode(t) for t in texts[some]]
+                found = [lists(ids)] + [lists([codec(model).offsets(i) for i in ids]) for _ in names[1:]]
+                rest = [c.slice(some.start, some.stop - some.start) for c in frame.columns[:-1]]
+                yield pa.RecordBatch.from_arrays([*rest, *found], schema.names)
+
+    return kept.select("*", F.col(f"`{text}`").cast("string").alias("__text")).mapInArrow(compute, schema)
 
 
 def decode(df: DataFrame, model: str, ids: str = "token_ids", output: str = "decoded") -> DataFrame:

@@ -58,10 +58,12 @@ def token_digests(spark: SparkSession, folder: str, vocabulary: str | None = Non
 
     def compute(texts):
         codec = bpe.codec(model)
-        ids = [codec.encode(t) for t in texts]
-        return {"n_tokens": [len(i) for i in ids],
-                "ids_sha256": [hashlib.sha256(" ".join(map(str, i)).encode()).hexdigest() for i in ids],
-                "decoded_sha256": [hashlib.sha256(codec.decode_bytes(i)).hexdigest() for i in ids]}
+        found = []
+        for t in texts:
+            ids = codec.encode(t)
+            found.append((len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
+                          hashlib.sha256(codec.decode_bytes(ids)).hexdigest()))
+        return {n: [f[i] for f in found] for i, n in enumerate(("n_tokens", "ids_sha256", "decoded_sha256"))}
 
     return (add_text_columns(documents, "text", compute, "n_tokens long, ids_sha256 string, decoded_sha256 string")
             .drop("text"))
