@@ -40,19 +40,16 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as often as the mix takes it, to the nearest whole copy."""
+    """The mix: each piece of a document once for each slot that takes it, with its shard, slot and place there."""
     ship_package(spark)
-    taken = mixing.mix(docs).groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.greatest("size", F.lit(1)))).alias("copies"))
-    times = F.sequence(F.lit(1), F.col("copies").cast("int"))
-    return (docs.join(taken, docs["doc_id"].eqNullSafe(taken["doc_id"])).where("copies >= 1")
-            .select(*[docs[c] for c in docs.columns], F.explode(times).alias("__copy")).drop("__copy"))
+    return mixing.mixed_blocks(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document's id, source and token ids."""
+    """The token ids of each piece of the mix, with its document's id and source and its place in the mix."""
     ship_package(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return bpe.encode(docs.select("doc_id", "source", "text"), bpe.load_tokenizer(docs, path), starts=False).drop("text")
+    return bpe.encode(docs.select("doc_id", "source", "shard", "slot", "place", "text"), bpe.load_tokenizer(docs, path), starts=False).drop("text")
 
 
 STAGES = [

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tarmac.llm import bpe, jaccard, language, mixing, pii, quality, search, shingles, substrings, toxicity, wrappers
 from tarmac.llm.common import ship_package
 
@@ -108,6 +109,41 @@ def test_mix_meets_targets_and_limits(docs, rows, none):
     assert mixing.mix(none).count() == 0
 
 
+def test_mixed_blocks_hold_the_words_of_the_mix(spark, none):
+    # Invented texts: long and short ones, in sources of very different weight.
+    texts = [(i, " ".join(f"{i}.{j}" for j in range(3000 if i % 8 == 0 else 40)) + " \n", "en", f"s{i % 3}", 0.5)
+             for i in range(240)] + [(900, None, "en", "s1", 0.5), (901, " ", "en", None, 0.5)]
+    docs = spark.createDataFrame(texts, SCHEMA)
+    found = mixing.mixed_blocks(docs, shards=4).collect()
+    sizes, taken, slots = collections.Counter(), collections.Counter(), collections.defaultdict(list)
+    for _, text, _, source, _ in texts:
+        sizes[source] += len(WORDS.findall(text or ""))
+    for r in found:
+        assert r.text in texts[r.doc_id][1] and (r.lang, r.source, r.score) == ("en", f"s{r.doc_id % 3}", 0.5)
+        taken[r.source] += len(WORDS.findall(r.text))
+        slots[r.shard, r.slot].append((r.place, len(WORDS.findall(r.text)), r.source))
+    targets = mixing.fill([sizes[f"s{i}"] for i in range(3)], [5, 2, 1], 3)
+    assert [taken[f"s{i}"] for i in range(3)] == pytest.approx(targets, rel=0.02)
+    for pieces in slots.values():
+        places, counts, sources = zip(*sorted(pieces))
+        assert list(places) == [sum(counts[:i]) for i in range(len(counts))] and sum(counts) <= 128 and len(set(sources)) == 1
+    for shard in range(4):
+        numbers = sorted(n for s, n in slots if s == shard)
+        assert numbers == list(range(len(numbers))) and numbers
+    assert max(collections.Counter(w for r in found for w in WORDS.findall(r.text)).values()) <= 3
+    assert len({r.doc_id for r in found if r.source == "s2" and r.doc_id % 8 == 0}) >= 8
+    assert "".join(p for *_, p in mixing.cut(" a b\tc  d \n", 4, 3, 2)) == " a b\tc  d \n"
+    assert mixing.mixed_blocks(none).count() == 0
+
+
+def test_pipeline_mix_meets_targets(spark):
+    docs = spark.createDataFrame([(i, "word " * 1000, "en", f"s{i % 3}", 5000) for i in range(60)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    words = {r.source: r.words for r in corpus_pipeline.mix_sources(spark, docs, "").groupBy("source").agg(
+        F.sum(mixing.word_count(F.col("text"))).alias("words")).collect()}
+    assert [words[f"s{i}"] for i in range(3)] == pytest.approx([37500, 15000, 7500], rel=0.03)
+
+
 def test_quality_measures_match_brute_force(docs, rows):
     def measure(text):
         words = WORDS.findall(text or "")
