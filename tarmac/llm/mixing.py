@@ -4,8 +4,9 @@ The words of each source are packed into fixed-length blocks.  A mix is a list
 of slots in output shards; how many slots of a shard each source gets is drawn
 at random so that every source comes out at its target.  A source's slots run
 through its blocks in a pseudorandom order, and through all of them before any
-comes again.  Slots and blocks meet in a join on the block's number, so no task
-holds a source, and every draw depends on a seed alone.
+comes again.  The slots that take a block follow from its number, so texts are
+cut and put in their slots where they are packed; no task holds a source, and
+every draw depends on a seed alone.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +29,6 @@ BLOCK_WORDS = 128
 SHARDS = 64
 #: Documents of a source are packed in groups of about this many rows, each by one task.
 GROUP_ROWS = 20_000
-SLOTS_AT_ONCE = 1 << 14
 #: Texts are cut this many at a time, and their pieces sent on in lots of PIECES_AT_ONCE.
 ROWS_AT_ONCE = 500
 PIECES_AT_ONCE = 5_000
@@ -69,22 +68,6 @@ def word_count(text: Column) -> Column:
     return F.when(text.rlike(WORD), F.length(F.regexp_replace(text, SPACE + WORD + SPACE, "x"))).otherwise(0).cast("long")
 
 
-def pack(sized: DataFrame, key: str, source: str, size: str) -> DataFrame:
-    """Give each row its place among its source's words: `group`, `start` in it, and `row`, its number there.
-
-    Rows go to groups by a hash of their key, about GROUP_ROWS rows to each, so a
-    source of any size is spread over many tasks.  Repeated rows get places of
-    their own; which of two equal rows comes first makes no difference.
-    """
-    rows = sized.count()
-    groups = max(1, rows // GROUP_ROWS)
-    order = Window.partitionBy(source, "group").orderBy(key, size)
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    return (sized.withColumn("group", F.pmod(F.xxhash64(F.col(key), F.col(size)), F.lit(groups)))
-            .withColumn("row", F.row_number().over(order))
-            .withColumn("start", F.coalesce(F.sum(size).over(before), F.lit(0))))
-
-
 def shares(blocks: DataFrame, weights, most: float) -> tuple[list[Share], DataFrame]:
     """One Share for each source, and the first block number of each of its groups."""
     totals = blocks.groupBy("source").agg(F.sum("words").alias("words"), F.sum("blocks").alias("blocks")).collect()
@@ -126,30 +109,6 @@ def permute(index: np.ndarray, size: int, seed: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def slots(found: list[Share], counts: np.ndarray, df: DataFrame, seed: int) -> DataFrame:
-    """One row (shard, number, block) for each slot of the mix; `number` is the source's place in `found`."""
-    firsts = np.cumsum(counts, 0) - counts
-    rows = [(shard, i, int(firsts[shard, i]), int(counts[shard, i]), found[i].blocks)
-            for shard in range(len(counts)) for i in range(len(found)) if counts[shard, i]]
-    plan = df.sparkSession.createDataFrame(rows, "shard int, number int, first long, n long, blocks long")
-    spans = plan.select("shard", "number", "blocks", (F.col("first") + F.col("n")).alias("end"),
-                        F.explode(F.sequence("first", F.col("first") + F.col("n") - 1,
-                                             F.lit(SLOTS_AT_ONCE).cast("long"))).alias("from"))
-
-    def fill_slots(batches):
-        for batch in batches:
-            for r in batch.itertuples():
-                slot = np.arange(r.start, min(r.start + SLOTS_AT_ONCE, r.end))
-                block = np.empty(len(slot), np.int64)
-                for turn in np.unique(slot // r.blocks):
-                    now = slot // r.blocks == turn
-                    block[now] = permute(slot[now] % r.blocks, r.blocks, hash((seed, r.number, int(turn))) & 0xFFFFFFFF)
-                yield pd.DataFrame({"shard": r.shard, "number": r.number, "block": block})
-
-    return (spans.withColumnRenamed("from", "start").repartition("shard", "number", "start")
-            .mapInPandas(fill_slots, "shard int, number int, block long"))
-
-
 class Slots:
     """Which slots take a block.  A source's slots go through its blocks once a turn, each turn in another order."""
 
@@ -284,28 +243,10 @@ def mix(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "s
     than `most` times.  Texts without words are never taken.  Repeated rows stay
     apart.  The driver holds one row for each source and shard.
     """
-    sized = df.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
-    placed = cut_lineage(pack(sized, "key", "source", "size"))
-    group = (placed.groupBy("source", "group").agg(F.sum("size").alias("words"))
-             .withColumn("blocks", F.ceil(F.col("words") / block_words)))
-    found, first = shares(group, weights, most)
-    taken = (slots(found, draw(found, shards, seed), df, seed).groupBy("number", "block")
-             .agg(F.count(F.lit(1)).alias("times")))
-    about = df.sparkSession.createDataFrame(
-        [(i, s.source, s.size, s.target) for i, s in enumerate(found)],
-        "number int, name string, source_size long, target double")
-    first = (first.join(F.broadcast(about), first["source"].eqNullSafe(about["name"]))
-             .select(first["source"].alias("from_source"), F.col("group").alias("from_group"), "first", "number",
-                     "source_size", "target"))
-    same_group = F.col("source").eqNullSafe(F.col("from_source")) & (F.col("group") == F.col("from_group"))
-    rows = placed.join(first, same_group).drop("source", "from_source", "from_group")
-    end = F.col("start") + F.col("size")
-    pieces = rows.withColumn(
-        "piece", F.explode_outer(F.when(F.col("size") > 0, F.sequence(
-            F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words)))))
-    words = (F.least(end, (F.col("piece") + 1) * block_words) - F.greatest("start", F.col("piece") * block_words))
-    pieces = pieces.select("*", words.alias("words"), (F.col("first") + F.col("piece")).alias("block"))
-    joined = pieces.join(taken, ["number", "block"], "left")
-    return (joined.groupBy("key", "size", "number", "source_size", "target", "group", "row")
-            .agg(F.coalesce(F.sum(F.col("words") * F.col("times")), F.lit(0)).alias("taken"))
-            .select(F.col("key").alias(key), "size", "source_size", "target", "taken"))
+    laid, found = lay_out(df.select(key, text, source), key, text, source, weights, most, shards, block_words, seed)
+    about = df.sparkSession.createDataFrame([(i, s.size, s.target) for i, s in enumerate(found)],
+                                            "__number int, source_size long, target double")
+    rows = (laid.groupBy(key, "__size", "__number", "__group", "__row")
+            .agg(F.sum(word_count(F.col(text))).alias("taken")))
+    return (rows.join(F.broadcast(about), "__number")
+            .select(key, F.col("__size").alias("size"), "source_size", "target", "taken"))

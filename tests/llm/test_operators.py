@@ -136,6 +136,16 @@ def test_mixed_blocks_hold_the_words_of_the_mix(spark, none):
     assert mixing.mixed_blocks(none).count() == 0
 
 
+def test_mix_counts_the_words_of_its_blocks(docs):
+    held = collections.Counter()
+    for r in mixing.mixed_blocks(docs).collect():
+        held[r.doc_id] += len(WORDS.findall(r.text))
+    taken = collections.Counter()
+    for r in mixing.mix(docs).collect():
+        taken[r.doc_id] += r.taken
+    assert +taken == held and sum(held.values()) > 0
+
+
 def test_pipeline_mix_meets_targets(spark):
     docs = spark.createDataFrame([(i, "word " * 1000, "en", f"s{i % 3}", 5000) for i in range(60)],
                                  "doc_id long, text string, lang string, source string, n_chars long")
