@@ -30,8 +30,10 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
 HOLDERS = frozenset("ul ol dl table tbody thead select article main section div body".split())
+ARTICLE = frozenset(("article", "main"))
 AROUND = frozenset("head nav footer aside form button select textarea menu dialog".split())
-AROUND_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav\w*|sidebar|footer|cookies?|consent|"
+#: Names of elements around the text; "no-sidebar" or "has-banner" tell of the page, not of the element.
+AROUND_NAMES = re.compile(r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav\w*|sidebar|footer|cookies?|consent|"
                           r"notice|popup|modal|newsletter|subscribe|share|social|comments?|respond|related|breadcrumbs?|"
                           r"login|search)(?:$|[\s_-])", re.I)
 PAGES_PER_HOST = 8
@@ -44,6 +46,8 @@ class Node:
     tag: str
     names: str = ""
     children: list[Node | str] = field(default_factory=list)
+    #: True if an article is somewhere inside.
+    holds: bool = False
 
 
 def parse(page: str) -> Node:
@@ -74,6 +78,11 @@ def parse(page: str) -> Node:
                 break
         node = Node(tag, " ".join(x.strip("\"'") for x in NAMED.findall(m.group(4))))
         stack[-1].children.append(node)
+        if tag in ARTICLE:
+            for around in reversed(stack):
+                if around.holds:
+                    break
+                around.holds = True
         if tag not in EMPTY and not m.group(4).endswith("/"):
             stack.append(node)
     stack[-1].children.append(page[at:])
@@ -110,13 +119,18 @@ def blocks(node: Node, keep=lambda node, inside: True, inside: bool = False) ->
             if child.tag not in INLINE:
                 flush(owner)
             stack.append((child, iter(child.children), child if child.tag not in INLINE else owner,
-                          within or child.tag in ("article", "main")))
+                          within or child.tag in ARTICLE))
     return found
 
 
 def wanted(node: Node, inside: bool) -> bool:
-    """False for elements that hold no article text; a header counts as part of the article inside one."""
-    return not (node.tag in AROUND or node.tag == "header" and not inside or AROUND_NAMES.search(node.names))
+    """False for elements that hold no article text; a header counts as part of the article inside one.
+
+    Names only count outside of articles, and not on the page's root, its body or what holds an article.
+    """
+    if node.tag in AROUND or node.tag == "header" and not inside:
+        return False
+    return inside or node.holds or node.tag in ARTICLE or node.tag in ("html", "body") or not AROUND_NAMES.search(node.names)
 
 
 def _folded(node: Node) -> Node:
@@ -198,7 +212,7 @@ def extract(page: str | None, template: frozenset[str] = frozenset()) -> str:
     stack = [root]
     while stack:
         node = stack.pop()
-        if node.tag in ("article", "main"):
+        if node.tag in ARTICLE:
             marked.append(node)
         elif not node.tag or wanted(node, False):
             stack += [c for c in reversed(node.children) if isinstance(c, Node)]

@@ -245,6 +245,14 @@ def test_main_text_of_pages(spark):
     assert found[3] == "News 3 today & here\nx3\ny" and found[9] == "" and found[10] == "cut off"
 
 
+def test_names_do_not_hide_articles():
+    article = "<article><p>one<section id=related-work><p>two</section><div class='search methods'>three</div></article>"
+    for around in ("<html class=has-banner><body class='single-post no-sidebar'>%s", "<body class=search>%s",
+                   "<body><div class='social'><div id=banner>menu</div>%s</div>"):
+        assert wrappers.extract(around % article).endswith("one\ntwo\nthree")
+    assert wrappers.extract("<body class=search><div class=with-sidebar><p>text</p><div class=sidebar>x</div></div>") == "text"
+
+
 def test_word_hashes_follow_words():
     words, ends = shingles.word_hashes(["a  b\ta", "", "b" * 200 + " a"])
     assert ends.tolist() == [3, 3, 5] and words[0] == words[2] == words[4] != words[1]
