@@ -5,6 +5,7 @@ and aligned by simple tree matching, the largest order-preserving match of equal
 tags.  Nodes that read the same on all of them belong to the template; nodes
 whose text varies are slots.  Extraction keeps slots, but not those that hold
 menus, adverts, forms or comments, and keeps to the article where a page marks one.
+Inside articles, lines that stand in the same place on all pages are template too.
 """
 
 from __future__ import annotations
@@ -37,6 +38,10 @@ AROUND_NAMES = re.compile(r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-
                           r"notice|popup|modal|newsletter|subscribe|share|social|comments?|respond|related|breadcrumbs?|"
                           r"login|search)(?:$|[\s_-])", re.I)
 PAGES_PER_HOST = 8
+#: Marks template lines that stand inside articles; no text starts with it.
+INSIDE = "\t"
+#: What a matched pair of elements weighs in an alignment, against 1 for a text that both have.
+PAIR = 1 << 16
 #: Templates up to this size in all are broadcast; larger ones are joined by host.
 BROADCAST_BYTES = 8 << 20
 
@@ -133,14 +138,19 @@ def wanted(node: Node, inside: bool) -> bool:
     return inside or node.holds or node.tag in ARTICLE or node.tag in ("html", "body") or not AROUND_NAMES.search(node.names)
 
 
+def _running(node: Node) -> str:
+    """An inline element's text as it runs on in its block."""
+    return " " if node.tag in EMPTY else "".join(c if isinstance(c, str) else _running(c) for c in node.children)
+
+
 def _folded(node: Node) -> Node:
     """A copy for matching: blocks only, neighbours of one kind as one, text gathered in the block that shows it."""
     out, own = Node(node.tag, node.names), []
     for child in node.children:
         if isinstance(child, str):
             own.append(child)
-        elif child.tag in INLINE:
-            own.append(" ".join(t for _, t in blocks(child)))
+        elif child.tag in INLINE or child.tag in EMPTY:
+            own.append(_running(child))
         else:
             new = _folded(child)
             last = out.children[-1] if out.children else None
@@ -152,8 +162,15 @@ def _folded(node: Node) -> Node:
     return out
 
 
+def _lines(node: Node) -> set[str]:
+    return set(node.text.split("\n")) - {""}  # type: ignore[attr-defined]
+
+
 def align(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: size of the largest match that keeps order and ancestry, and its pairs."""
+    """Simple tree matching: weight of the largest match that keeps order and ancestry, and its pairs.
+
+    Among matches of one size, that with the most pairs that share a line of text is taken.
+    """
     if (a.tag, a.names) != (b.tag, b.names):
         return 0, []
     n, m = len(a.children), len(b.children)
@@ -171,14 +188,16 @@ def align(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
         else:
             i, j = i - 1, j - 1
             pairs += inner[i][j][1]
-    return int(best[n, m]) + 1, pairs
+    return int(best[n, m]) + PAIR + (not _lines(a).isdisjoint(_lines(b))), pairs
 
 
 def induce(pages: list[str]) -> list[str]:
     """Texts that a host's template puts on every page: those of nodes that read alike wherever they are aligned.
 
     Copies of a page count once, and it takes three different pages to tell
-    template from content.  Text inside an article is never template.
+    template from content.  Inside articles, where paragraphs are aligned as one,
+    single lines count, marked with INSIDE; articles that agree in half of their
+    text or more are versions of one text, and nothing in them is template.
     """
     trees = {t.text_key: t for t in map(_keyed, dict.fromkeys(pages))}
     trees = list(trees.values())
@@ -186,28 +205,35 @@ def induce(pages: list[str]) -> list[str]:
         return []
     first, same = trees[0], None
     for other in trees[1:]:
-        alike = {id(a) for a, b in align(first, other)[1] if a.text and a.text == b.text}
+        alike = set()
+        for a, b in align(first, other)[1]:
+            alike |= {(id(a), line) for line in _lines(a) & _lines(b)}
+            if a.text and a.text == b.text:
+                alike.add((id(a), None))
         same = alike if same is None else same & alike
-    found, stack = [], [first]
+    found, inner, stack = [], set(), [(first, False)]
     while stack:
-        node = stack.pop()
-        if node.tag not in ("article", "main"):
-            stack += node.children
-            if id(node) in same:
-                found += node.text.split("\n")
+        node, inside = stack.pop()
+        inside = inside or node.tag in ARTICLE
+        stack += [(c, inside) for c in node.children]
+        if inside:
+            inner |= {line for line in _lines(node) if (id(node), line) in same}
+        elif (id(node), None) in same:
+            found += node.text.split("\n")
+    if 2 * sum(map(len, inner)) < max(len(t.text_key) for t in trees):
+        found += [INSIDE + line for line in inner]
     return sorted(set(found))
 
 
 def _keyed(page: str) -> Node:
     tree = parse(page)
     folded = _folded(tree)
-    folded.text_key = "\n".join(t for _, t in blocks(tree, wanted))  # type: ignore[attr-defined]
+    folded.text_key = "\n".join(main_blocks(tree))  # type: ignore[attr-defined]
     return folded
 
 
-def extract(page: str | None, template: frozenset[str] = frozenset()) -> str:
-    """The page's main text, one line for each block."""
-    root = parse(page or "")
+def main_blocks(root: Node, template: frozenset[str] = frozenset()) -> list[str]:
+    """Texts of the blocks in a page's articles, or of all wanted ones where it marks no article, without the template's."""
     marked = []
     stack = [root]
     while stack:
@@ -217,8 +243,13 @@ def extract(page: str | None, template: frozenset[str] = frozenset()) -> str:
         elif not node.tag or wanted(node, False):
             stack += [c for c in reversed(node.children) if isinstance(c, Node)]
     if marked:
-        return "\n".join(t for node in marked for _, t in blocks(node, wanted, True))
-    return "\n".join(t for _, t in blocks(root, wanted) if t not in template)
+        return [t for node in marked for _, t in blocks(node, wanted, True) if INSIDE + t not in template]
+    return [t for _, t in blocks(root, wanted) if t not in template]
+
+
+def extract(page: str | None, template: frozenset[str] = frozenset()) -> str:
+    """The page's main text, one line for each block."""
+    return "\n".join(main_blocks(parse(page or ""), template))
 
 
 def host(url) -> F.Column:

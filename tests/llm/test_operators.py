@@ -253,6 +253,20 @@ def test_names_do_not_hide_articles():
     assert wrappers.extract("<body class=search><div class=with-sidebar><p>text</p><div class=sidebar>x</div></div>") == "text"
 
 
+def test_notices_repeated_inside_articles_are_template():
+    def page(i: int, parts: int) -> str:
+        body = "".join(f"<h2>part {i} {j}</h2><p>text {i} {j} of some length</p>" for j in range(parts))
+        return f"<body><ul><li>News</ul><article><h1>News</h1>{body}<p>Read our <b>terms</b></p></article>"
+
+    pages = [page(i, 2 + i % 3) for i in range(6)]
+    pages = [p.replace("<h1>News", f"<h1>News {i}" if i else "<h1>News") for i, p in enumerate(pages)]
+    template = frozenset(wrappers.induce(pages))
+    assert wrappers.extract(pages[0], template).split("\n") == [
+        "News", "part 0 0", "text 0 0 of some length", "part 0 1", "text 0 1 of some length"]
+    versions = [f"<article><p>one long text that stays<p>version {i}</article>" for i in range(4)]
+    assert wrappers.extract(versions[1], frozenset(wrappers.induce(versions))) == "one long text that stays\nversion 1"
+
+
 def test_word_hashes_follow_words():
     words, ends = shingles.word_hashes(["a  b\ta", "", "b" * 200 + " a"])
     assert ends.tolist() == [3, 3, 5] and words[0] == words[2] == words[4] != words[1]
