@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import bpe, jaccard, language, mixing, pii, quality, search, substrings, toxicity, wrappers
+from tarmac.llm import bpe, chat, divergence, jaccard, language, mixing, pii, quality, search, substrings, toxicity, wrappers
 from tarmac.llm.common import add_text_columns, held_out, ship_package
 
 
@@ -110,3 +110,22 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which ten documents match each hundredth document best?"""
     documents = table(spark, folder, "documents")
     return search.top_k(documents, documents.where("doc_id % 100 = 0"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far do the sources of each language differ in their words, and by which words?"""
+    return divergence.compare_sources(table(spark, folder, "documents"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """What do the conversations say when they are read back from their formatted texts?
+
+    Returns counts and digests of all turns and of the texts that a model learns to write.
+    """
+    ship_package(conversations.sparkSession)
+    found = chat.read_chats(chat.format_chats(conversations))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learned = F.array_join("learned", "")
+    return found.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+                        F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
+                        F.length("text").cast("long").alias("formatted_chars"))
