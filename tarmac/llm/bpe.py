@@ -38,7 +38,7 @@ def split_pattern(numerals: str) -> re.Pattern:
                       rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 
-KEPT_PIECES = 400_000
+KEPT_PIECES = 100_000
 
 
 def byte_characters() -> list[str]:

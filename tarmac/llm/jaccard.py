@@ -1,14 +1,16 @@
 """Documents whose word sequences overlap by at least three quarters, and the groups they form.
 
 Sets of five-word shingles are compared.  Two sets as alike as that share one of
-their few rarest shingles, which is how they meet.  A family of near copies
-would meet once for every pair of members; instead each set goes to one tile,
-that of the smallest set it shares most rare shingles with.  A tile is ordered by
-size, so that only sets within the size band of each other are compared, and large
-tiles are split.  Bitmaps of hashed shingles come first: the bits in which two
-differ bound their overlap from above, and only pairs that could still link have
-their sorted arrays intersected.  A last round compares what shares a rare
-shingle but isn't yet in one group, so no link is lost.
+their several of their rarest shingles, which is how they meet; sets that share too few
+of theirs with anyone are out.  A family of near copies would meet once for every
+pair of members; instead each set goes to one tile, that of a leader it shares
+most rare shingles with, and groups grow over a few turns with other leaders.  A
+tile is ordered by size, so that only sets within the size band of each other are
+compared, and large tiles are split.  Bitmaps of hashed shingles come first: the
+bits in which two differ bound their overlap from above, and only pairs that could
+still link have their sorted arrays intersected.  At last all sets that share a
+rare shingle but aren't yet in one group are held against each other's bitmaps in
+tiles, and what could still link is compared, so no link is lost.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
@@ -27,6 +30,10 @@ from tarmac.session import cut_lineage
 SHINGLE = 5
 #: Two sets link if 100 times their intersection is at least LINK times their union.
 LINK = 75
+#: Linked sets share so many hundredths of their shingles among their rarest.  The more, the fewer sets are compared and the more shingles are sent.
+COMMON = 12
+#: How often sets are compared with one leader each before all that is left is compared.
+LEADER_TURNS = 4
 BITS = 2048
 #: A bitmap fills up: sets of over LONG shingles have a second one, of so many bits.
 LONG, LONG_BITS = 1200, 32768
@@ -63,9 +70,14 @@ def _digest(items: np.ndarray) -> int:
     return int(mix(np.array([mix(items & ~TOP_BIT).sum(dtype=np.uint64) + np.uint64(len(items))])).view(np.int64)[0])
 
 
+def _common(n):
+    """How many of their rarest shingles two linked sets share at least, if the smaller has `n` shingles."""
+    return n * COMMON // 100 + 1 if isinstance(n, int) else F.floor(n * COMMON / 100) + 1
+
+
 def _rarest(items: np.ndarray) -> np.ndarray:
-    """So many of a set's first shingles that every set it links with has one of them among its own."""
-    return items[:len(items) - -(-LINK * len(items) // 100) + 1]
+    """So many of a set's first shingles that every set it links with has `_common` of them among its own."""
+    return items[:len(items) - -(-LINK * len(items) // 100) + _common(len(items))]
 
 
 def _bitmap(items: np.ndarray, size: int = BITS) -> np.ndarray:
@@ -191,6 +203,71 @@ def _may_link(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return left.where("not long").select(pairs.columns).union(long.select(pairs.columns))
 
 
+def _with_partners(shared: DataFrame) -> DataFrame:
+    """`shared` without the sets that share too few of their rarest shingles to link with any other."""
+    for _ in range(2):
+        shared = (shared.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("set")))
+                  .where(F.col("times") >= _common(F.ceil(LINK * F.col("n") / 100)))
+                  .withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("times > 1").drop("times"))
+    return shared
+
+
+def _placed(shared: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """`shared` with the component each set is in so far."""
+    if groups is None:
+        return shared.withColumn("component", F.col("set"))
+    return shared.join(groups, shared["set"] == groups["node"], "left").select("shingle", "set", "n", F.coalesce("component", "set").alias("component"))
+
+
+def _leader_tiles(placed: DataFrame, sets: DataFrame, turn: int) -> DataFrame:
+    """(set, tile): each set meets one set of another component, the one it shares most shingles with among the shingles' leaders.
+
+    Every turn has other leaders.
+    """
+    leader = placed.groupBy("shingle").agg(F.min_by(F.struct("component", "set"), F.xxhash64("set", F.lit(turn))).alias("first"))
+    together = (placed.join(leader, "shingle").where("component != first.component")
+                .groupBy("set", F.col("first.set").alias("leader")).agg(F.count(F.lit(1)).alias("times")))
+    together = _may_link(together.toDF("a", "b", "times"), sets).toDF("set", "leader", "times")
+    chosen = cut_lineage(together.groupBy("set").agg(F.max(F.struct("times", "leader")).alias("best")).select("set", "best.leader"))
+    splits = chosen.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("splits"))
+    members = chosen.join(splits, "leader").select("set", "leader", F.pmod("set", "splits").alias("split"))
+    leaders = splits.select(F.col("leader").alias("set"), "leader", F.explode(F.sequence(F.lit(0).cast("long"), F.col("splits") - 1)).alias("split"))
+    return members.union(leaders).select("set", F.xxhash64("leader", "split").alias("tile"))
+
+
+def _pairs_apart(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets in different components that share a rare shingle and that sizes and bitmaps don't rule out.
+
+    Sets meet in tiles, two blocks of a shingle's sets at a time, so that only pairs worth comparing leave a task.
+    """
+    # Shingles that the same sets have, as those of one passage, need one meeting.
+    same = F.struct(F.bit_xor(F.xxhash64("set")).alias("x"), F.bit_xor(F.hash("set")).alias("y"), F.count(F.lit(1)).alias("sets"))
+    meetings = placed.groupBy("shingle").agg(same.alias("same"), F.min("component").alias("x"), F.max("component").alias("y"))
+    meetings = meetings.where("x != y").groupBy("same").agg(F.min("shingle").alias("shingle"))
+    meetings = meetings.select("shingle", F.ceil(F.col("same.sets") / TILE_ROWS).alias("splits"))
+    split, other = F.pmod("set", "splits"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("splits") - 1))
+    tiles = (placed.join(meetings, "shingle").select("shingle", "set", "component", split.alias("split"), other.alias("other"))
+             .select("set", "component", F.xxhash64("shingle", F.least("split", "other"), F.greatest("split", "other")).alias("tile")))
+
+    def meet(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("n")
+        names, size, group = (tile[c].to_numpy() for c in ("set", "n", "component"))
+        bits = tile["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(names), -1)
+        a, b = [], []
+        for i, end in enumerate(np.searchsorted(size, 100 * size // LINK, "right")):
+            others = i + 1 + np.flatnonzero(group[i + 1:end] != group[i])
+            both = size[others] + size[i]
+            most = (both - np.bitwise_count(bits[others] ^ bits[i]).sum(1).astype(np.int64)) // 2
+            found = names[others[100 * most >= LINK * (both - most)]]
+            a.append(np.minimum(found, names[i]))
+            b.append(np.maximum(found, names[i]))
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+
+    tiles = tiles.join(sets.select("set", F.col("n").cast("long").alias("n"), "bits"), "set")
+    pairs = tiles.select("tile", "set", "component", "n", "bits").groupBy("tile").applyInArrow(meet, "a long, b long").distinct()
+    return _may_link(pairs, sets)
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """For each row: key, `n_shingles` and `component_id`, the smallest key that links lead to.
 
@@ -234,37 +311,24 @@ def _grouped(df: DataFrame, key: str, text: str) -> DataFrame:
     known = cut_lineage(rows.mapInPandas(describe, "key long, row long, n int, set long, bits array<long>, long_bits array<long>, chars long"))
     count, characters = known.agg(F.count(F.lit(1)), F.coalesce(F.sum("chars"), F.lit(0))).first()
     parts = max(8, characters // GROUP_CHARACTERS)
-    shared = cut_lineage(_shared_shingles(rows, _frequent_shingles(rows, count), parts))
+    shared = cut_lineage(_with_partners(_shared_shingles(rows, _frequent_shingles(rows, count), parts)))
     sets = cut_lineage(known.groupBy("set").agg(F.min("row").alias("row"), F.first("n").alias("n"), F.first("bits").alias("bits"),
                                                   F.first("long_bits").alias("long_bits")))
     one_row = sets.select("set", "row")
 
-    leader = shared.groupBy("shingle").agg(F.min("set").alias("leader"))
-    together = shared.join(leader, "shingle").groupBy("set", "leader").agg(F.count(F.lit(1)).alias("times"))
-    together = _may_link(together.where("set != leader").toDF("a", "b", "times"), sets).toDF("set", "leader", "times")
-    chosen = (together.groupBy("set")
-              .agg(F.max(F.struct("times", F.col("leader"))).alias("best")).select("set", F.col("best.leader").alias("leader")))
-    chosen = cut_lineage(chosen)
-    splits = chosen.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("splits"))
-    members = chosen.join(splits, "leader").select("set", F.struct("leader", F.pmod("set", "splits").alias("split")).alias("tile"))
-    leaders = splits.select(F.col("leader").alias("set"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("splits") - 1)).alias("split"))
-    tiles = members.union(leaders.select("set", F.struct(F.col("set").alias("leader"), "split")))
-    tiles = tiles.withColumn("tile", F.xxhash64("tile.leader", "tile.split")).join(one_row, "set")
-    edges = cut_lineage(_compare(rows, tiles, parts))
-    groups = connected_components(edges)
-
-    placed = shared.join(groups, shared["set"] == groups["node"], "left").select(
-        "shingle", "set", "n", F.coalesce("component", "set").alias("component"))
-    apart = placed.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    apart = cut_lineage(placed.join(apart.select("shingle"), "shingle"))
-    other = apart.toDF("shingle", "set_b", "n_b", "component_b")
-    pairs = (apart.join(other, "shingle").where("component < component_b")
-             .select(F.col("set").alias("a"), F.col("set_b").alias("b")).distinct())
-    pairs = _may_link(pairs, sets).toDF("set", "set_b")
-    pairs = cut_lineage(pairs.withColumn("tile", F.xxhash64("set", "set_b")))
+    edges = groups = None
+    for turn in range(LEADER_TURNS):
+        tiles = _leader_tiles(_placed(shared, groups), sets, turn)
+        found = cut_lineage(_compare(rows, tiles.join(one_row, "set"), parts))
+        if groups is not None and found.isEmpty():
+            break
+        edges = found if edges is None else edges.union(found)
+        groups = connected_components(edges)
+
+    pairs = cut_lineage(_pairs_apart(_placed(shared, groups), sets))
     if not pairs.isEmpty():
-        tiles = pairs.select("set", "tile").union(pairs.select("set_b", "tile")).join(one_row, "set")
-        more = _compare(rows, tiles, parts)
+        tiles = pairs.select("a", F.col("a").alias("tile")).distinct().union(pairs.select("b", "a")).toDF("set", "tile")
+        more = _compare(rows, tiles.join(one_row, "set"), parts)
         groups = connected_components(edges.union(more))
 
     return known.join(groups, known["set"] == groups["node"], "left").select(

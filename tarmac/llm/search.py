@@ -22,7 +22,7 @@ from tarmac.session import cut_lineage
 
 K1, B = 1.2, 0.75
 BLOCK = 128
-SHARD_CHARACTERS = 40_000_000
+SHARD_CHARACTERS = 8_000_000
 QUERIES_AT_ONCE = 1000
 FIRST_BLOCKS = 4
 

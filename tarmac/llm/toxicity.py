@@ -34,6 +34,8 @@ CODE_BYTES = 8
 #: The zstandard hash tables leave out the last bytes of a dictionary.
 TAIL = b"\0" * 8
 PARTS = 8
+#: Codes of words that a worker remembers.
+KEPT_WORDS = 100_000
 
 
 @dataclass
@@ -58,7 +60,7 @@ class _Scorer:
     def code(self, word: str) -> bytes:
         found = self.codes.get(word)
         if found is None:
-            if len(self.codes) > 1_000_000:
+            if len(self.codes) > KEPT_WORDS:
                 self.codes.clear()
             found = self.codes[word] = xxhash.xxh64_digest(word)
         return found
@@ -176,8 +178,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id", t
     return train([(r[0], r[1]) for r in rows])
 
 
-def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """Add `score`, the probability (0 to 1) that a whole text is toxic.
+def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:
+    """Add `score`, or a column of another name: the probability (0 to 1) that a whole text is toxic.
 
     NULL and empty texts are scored as a text without words.  Rows are scored
     one by one: repeated rows stay and get equal scores.
@@ -187,6 +189,6 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text") -> D
     def compute(texts):
         if not cached:
             cached.append(model.scorer())
-        return {"score": [cached[0].score(t) for t in texts]}
+        return {score: [cached[0].score(t) for t in texts]}
 
-    return add_text_columns(df, text, compute, "score double")
+    return add_text_columns(df, text, compute, f"`{score}` double")
