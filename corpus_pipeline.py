@@ -23,8 +23,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score below TOXIC by a model trained on `labels`."""
     ship_package(spark)
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out(F.col("doc_id")))
-    scored = toxicity.score_toxicity(docs.withColumn("__text", F.col("text")), toxicity.fit_toxicity(docs, labels), "__text")
-    return scored.where(F.col("score") < TOXIC).select(docs.columns)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels), score="__toxicity")
+    return scored.where(F.col("__toxicity") < TOXIC).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
