@@ -33,7 +33,7 @@ LINK = 75
 #: Linked sets share so many hundredths of their shingles among their rarest.  The more, the fewer sets are compared and the more shingles are sent.
 COMMON = 12
 #: How often sets are compared with one leader each before all that is left is compared.
-LEADER_TURNS = 4
+LEADER_TURNS = 3
 BITS = 2048
 #: A bitmap fills up: sets of over LONG shingles have a second one, of so many bits.
 LONG, LONG_BITS = 1200, 32768
@@ -181,13 +181,21 @@ def _compare(rows: DataFrame, tiles: DataFrame, parts: int) -> DataFrame:
 
     # Few documents are in a tile: their names are sent to the texts while they fit, else both sides are shuffled.
     tiles = cut_lineage(tiles.select("tile", "row", "set"))
-    small = tiles.count() <= BROADCAST_ROWS
-    placed = rows.select("row", "text").join(F.broadcast(tiles) if small else tiles, "row").withColumn("part", F.pmod(F.xxhash64("tile"), F.lit(parts)))
+    placed = rows.select("row", "text").join(_small(tiles), "row").withColumn("part", F.pmod(F.xxhash64("tile"), F.lit(parts)))
     return placed.select("part", "tile", "set", "text").groupBy("part").applyInPandas(join, "a long, b long")
 
 
+def _small(df: DataFrame) -> DataFrame:
+    """`df`, whose rows are three longs at most, to be sent to every task while it fits."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def _may_link(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets that sizes and bitmaps don't rule out."""
+    pairs = cut_lineage(pairs)
+    # Most sets are in no pair: their bitmaps need not travel.
+    sets = sets.join(_small(pairs.select("a").union(pairs.select("b")).distinct().toDF("set")), "set", "left_semi")
+
     def side(x: str, bits: str) -> DataFrame:
         return sets.select(F.col("set").alias(x), F.col("n").alias(f"n_{x}"), F.col(bits).alias(f"bits_{x}"))
 
@@ -216,7 +224,7 @@ def _placed(shared: DataFrame, groups: DataFrame | None) -> DataFrame:
     """`shared` with the component each set is in so far."""
     if groups is None:
         return shared.withColumn("component", F.col("set"))
-    return shared.join(groups, shared["set"] == groups["node"], "left").select("shingle", "set", "n", F.coalesce("component", "set").alias("component"))
+    return shared.join(_small(groups), shared["set"] == groups["node"], "left").select("shingle", "set", "n", F.coalesce("component", "set").alias("component"))
 
 
 def _leader_tiles(placed: DataFrame, sets: DataFrame, turn: int) -> DataFrame:
