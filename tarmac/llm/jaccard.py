@@ -1,16 +1,16 @@
 """Documents whose word sequences overlap by at least three quarters, and the groups they form.
 
-Sets of five-word shingles are compared.  Two sets as alike as that share one of
-their several of their rarest shingles, which is how they meet; sets that share too few
-of theirs with anyone are out.  A family of near copies would meet once for every
-pair of members; instead each set goes to one tile, that of a leader it shares
-most rare shingles with, and groups grow over a few turns with other leaders.  A
-tile is ordered by size, so that only sets within the size band of each other are
-compared, and large tiles are split.  Bitmaps of hashed shingles come first: the
-bits in which two differ bound their overlap from above, and only pairs that could
-still link have their sorted arrays intersected.  At last all sets that share a
-rare shingle but aren't yet in one group are held against each other's bitmaps in
-tiles, and what could still link is compared, so no link is lost.
+Sets of five-word shingles are compared.  Two sets as alike as that share several
+of their few rarest shingles, which is how they meet; sets that share too few of
+theirs with anyone are out.  A family of near copies would meet once for every pair
+of members; instead each set goes to the tiles of a few leaders, those it shares
+most rare shingles with.  A tile is ordered by size, so that only sets within the
+size band of each other are compared, and large tiles are split.  Bitmaps of hashed
+shingles come first: the bits in which two differ bound their overlap from above,
+and only pairs that could still link have their sorted arrays intersected.  At last
+all sets that share a rare shingle but aren't yet in one group have their bitmaps
+compared, again in tiles, and what could still link is intersected, so no link is
+lost.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ SHINGLE = 5
 LINK = 75
 #: Linked sets share so many hundredths of their shingles among their rarest.  The more, the fewer sets are compared and the more shingles are sent.
 COMMON = 12
-#: How often sets are compared with one leader each before all that is left is compared.
-LEADER_TURNS = 3
+#: How many leaders a set is compared with before all that is left is compared.
+LEADERS = 4
 BITS = 2048
 #: A bitmap fills up: sets of over LONG shingles have a second one, of so many bits.
 LONG, LONG_BITS = 1200, 32768
@@ -220,23 +220,19 @@ def _with_partners(shared: DataFrame) -> DataFrame:
     return shared
 
 
-def _placed(shared: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """`shared` with the component each set is in so far."""
-    if groups is None:
-        return shared.withColumn("component", F.col("set"))
-    return shared.join(_small(groups), shared["set"] == groups["node"], "left").select("shingle", "set", "n", F.coalesce("component", "set").alias("component"))
+def _leader_tiles(shared: DataFrame, sets: DataFrame) -> DataFrame:
+    """(set, tile): each set meets a few leaders.
 
-
-def _leader_tiles(placed: DataFrame, sets: DataFrame, turn: int) -> DataFrame:
-    """(set, tile): each set meets one set of another component, the one it shares most shingles with among the shingles' leaders.
-
-    Every turn has other leaders.
+    A shingle has LEADERS leaders, the first of its sets in as many random orders.
+    Of each order a set meets the leader that it shares most shingles with.
     """
-    leader = placed.groupBy("shingle").agg(F.min_by(F.struct("component", "set"), F.xxhash64("set", F.lit(turn))).alias("first"))
-    together = (placed.join(leader, "shingle").where("component != first.component")
-                .groupBy("set", F.col("first.set").alias("leader")).agg(F.count(F.lit(1)).alias("times")))
-    together = _may_link(together.toDF("a", "b", "times"), sets).toDF("set", "leader", "times")
-    chosen = cut_lineage(together.groupBy("set").agg(F.max(F.struct("times", "leader")).alias("best")).select("set", "best.leader"))
+    firsts = [F.struct(F.lit(i).alias("order"), F.min_by("set", F.xxhash64("set", F.lit(i))).alias("leader")) for i in range(LEADERS)]
+    leaders = shared.groupBy("shingle").agg(F.array(*firsts).alias("leaders"))
+    together = (shared.join(leaders, "shingle").select("set", F.explode("leaders").alias("first")).where("set != first.leader")
+                .groupBy("set", "first.leader", "first.order").agg(F.count(F.lit(1)).alias("times")))
+    together = _may_link(together.toDF("a", "b", "order", "times"), sets).toDF("set", "leader", "order", "times")
+    chosen = together.groupBy("set", "order").agg(F.max(F.struct("times", "leader")).alias("best")).select("set", "best.leader").distinct()
+    chosen = cut_lineage(chosen)
     splits = chosen.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("splits"))
     members = chosen.join(splits, "leader").select("set", "leader", F.pmod("set", "splits").alias("split"))
     leaders = splits.select(F.col("leader").alias("set"), "leader", F.explode(F.sequence(F.lit(0).cast("long"), F.col("splits") - 1)).alias("split"))
@@ -324,16 +320,12 @@ def _grouped(df: DataFrame, key: str, text: str) -> DataFrame:
                                                   F.first("long_bits").alias("long_bits")))
     one_row = sets.select("set", "row")
 
-    edges = groups = None
-    for turn in range(LEADER_TURNS):
-        tiles = _leader_tiles(_placed(shared, groups), sets, turn)
-        found = cut_lineage(_compare(rows, tiles.join(one_row, "set"), parts))
-        if groups is not None and found.isEmpty():
-            break
-        edges = found if edges is None else edges.union(found)
-        groups = connected_components(edges)
+    edges = cut_lineage(_compare(rows, _leader_tiles(shared, sets).join(one_row, "set"), parts))
+    groups = connected_components(edges)
 
-    pairs = cut_lineage(_pairs_apart(_placed(shared, groups), sets))
+    placed = shared.join(_small(groups), shared["set"] == groups["node"], "left").select(
+        "shingle", "set", F.coalesce("component", "set").alias("component"))
+    pairs = cut_lineage(_pairs_apart(placed, sets))
     if not pairs.isEmpty():
         tiles = pairs.select("a", F.col("a").alias("tile")).distinct().union(pairs.select("b", "a")).toDF("set", "tile")
         more = _compare(rows, tiles.join(one_row, "set"), parts)
