@@ -29,6 +29,22 @@ def current_flights(flights: DataFrame) -> DataFrame:
     return first_per_key(flights, [S.RECORD_KEY], [F.desc(S.DELIVERY_TS)])
 
 
+def _feed_first() -> list[Column]:
+    """Of rows with the same report_ts a feed row comes first, then the later file and line."""
+    return [F.desc("from_feed"), F.desc_nulls_last("file_name"), F.desc_nulls_last("line_no")]
+
+
+def _with_feed(table: DataFrame, feed_rows: DataFrame) -> DataFrame:
+    """Table and feed rows together, with where each came from."""
+    cols = S.FLIGHT_COLUMN_NAMES
+    return (
+        table.select(*cols, F.lit(False).alias("from_feed"),
+                     F.lit(None).cast("string").alias("file_name"),
+                     F.lit(None).cast("bigint").alias("line_no"))
+        .unionByName(feed_rows.select(*cols, F.lit(True).alias("from_feed"), "file_name", "line_no"))
+    )
+
+
 def merge_feed(table: DataFrame, feed_rows: DataFrame, keep_source: bool = False) -> DataFrame:
     """Per record id keep the latest report_ts across the table and the feed.
 
@@ -38,18 +54,22 @@ def merge_feed(table: DataFrame, feed_rows: DataFrame, keep_source: bool = False
     kept version came from.
     """
     cols = S.FLIGHT_COLUMN_NAMES
-    both = (
-        table.select(*cols, F.lit(False).alias("from_feed"),
-                     F.lit(None).cast("string").alias("file_name"),
-                     F.lit(None).cast("bigint").alias("line_no"))
-        .unionByName(feed_rows.select(*cols, F.lit(True).alias("from_feed"), "file_name", "line_no"))
-    )
-    order = [F.desc(S.DELIVERY_TS), F.desc("from_feed"), F.desc_nulls_last("file_name"),
-             F.desc_nulls_last("line_no")]
-    kept = first_per_key(both, [S.RECORD_KEY], order)
+    kept = first_per_key(_with_feed(table, feed_rows), [S.RECORD_KEY], [F.desc(S.DELIVERY_TS), *_feed_first()])
     return kept.select(*cols, "from_feed") if keep_source else kept.select(*cols)
 
 
+def history(table: DataFrame, feed_rows: DataFrame) -> DataFrame:
+    """Every version of every record with `version_no`, from 1, and `valid_to`, when the next version was reported.
+
+    A version is valid from its report_ts up to, not including, `valid_to`; the
+    last one's is NULL.  Exact repeats are one version, and ties go as in `merge_feed`.
+    """
+    rows = _with_feed(table, feed_rows).repartition(S.RECORD_KEY)
+    record = Window.partitionBy(S.RECORD_KEY).orderBy(S.DELIVERY_TS)
+    return first_per_key(rows, S.DELIVERY_KEY, _feed_first()).select(
+        *S.FLIGHT_COLUMN_NAMES, F.row_number().over(record).alias("version_no"), F.lead(S.DELIVERY_TS).over(record).alias("valid_to"))
+
+
 def corrections(table: DataFrame, merged_with_source: DataFrame) -> DataFrame:
     """Records whose merged version came from the feed and that the table already held,
     with the old and new report_ts and arrival delay."""

@@ -75,6 +75,13 @@ def flight_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def flight_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered version of each flight record with its period of validity, published and read back."""
+    rows = feed.valid_rows(feed.classify_lines(_lines(spark, folder)))
+    path = snapshots.write_version(versions.history(flights(spark, folder), rows), run_folder(spark, "flight-history"))
+    return spark.read.parquet(path)
+
+
 def record_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Records whose feed version replaces the table's current version, and whether
     the arrival delay changed."""

@@ -21,6 +21,9 @@ from tarmac.operators.prepare import with_split
 from tarmac.session import cut_lineage, run_folder
 from tarmac.sources.tables import flights
 
+#: The first day of a flight's month, where months are told apart.
+MONTH_START = "month_start"
+
 # ---------------------------------------------------------------- preparation
 
 
@@ -189,9 +192,11 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     rows = cut_lineage(_rows(spark, folder))
     train, test = _train(rows), _test(rows)
     shared = feats.fit_features(train)
-    forest = learn.fit_forest_classifier(train, features=shared)
-    logistic = learn.fit_logistic(train, features=feats.with_scaler(shared, train))
-    regressor = learn.fit_forest_regressor(train, features=shared)
+    scaled = feats.with_scaler(shared, train)
+    frame = learn.training_frame(train, scaled, S.LABEL, S.TARGET)
+    forest = learn.fit_forest_classifier(frame, features=shared)
+    logistic = learn.fit_logistic(frame, features=scaled)
+    regressor = learn.fit_forest_regressor(frame, features=shared)
     return _comparison(forest, logistic, regressor, test)
 
 
@@ -211,6 +216,19 @@ def _comparison(forest: PipelineModel, logistic: PipelineModel, regressor: Pipel
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
+def monthly_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The forest classifier's metrics for each month when it had learned from all earlier months only."""
+    dated = flights(spark, folder).withColumn(MONTH_START, F.trunc("FL_DATE", "month"))
+    rows = cut_lineage(prepare.complete_cases(prepare.select_features(dated, [*S.MODEL_FRAME_COLUMNS, MONTH_START])))
+    sizes = {r[0]: r[1] for r in rows.groupBy(MONTH_START).count().orderBy(MONTH_START).collect()}
+    months, found = list(sizes), []
+    for i, tested in enumerate(months[1:], 1):
+        model = learn.fit_forest_classifier(rows.where(F.col(MONTH_START) < F.lit(tested)))
+        scored = cut_lineage(learn.classify(model, rows.where(F.col(MONTH_START) == F.lit(tested))).select(S.LABEL, "probability", "prediction"))
+        values = {r.metric: r.value for r in metrics.class_report(scored).collect()}
+        found.append((tested, sum(sizes[m] for m in months[:i]), sizes[tested], values["auc"], values["accuracy"], values["f1"]))
+    return spark.createDataFrame(found, "test_month date, train_rows long, test_rows long, auc double, accuracy double, f1 double")
+
 # ---------------------------------------------------------------- whole jobs
 
 
@@ -227,14 +245,16 @@ def train_and_export_classifier(flight_table: DataFrame, out_dir: str) -> dict[s
     try:
         train, test = _train(rows), _test(rows)
         shared = feats.fit_features(train)
-        forest = learn.fit_forest_classifier(train, features=shared)
-        logistic = learn.fit_logistic(train, features=feats.with_scaler(shared, train))
+        scaled = feats.with_scaler(shared, train)
+        frame = learn.training_frame(train, scaled, S.LABEL)
+        forest = learn.fit_forest_classifier(frame, features=shared)
+        by_logistic = cut_lineage(learn.classify(learn.fit_logistic(frame, features=scaled), test).select(S.LABEL, "probability", "prediction"))
         scored = learn.classify(forest, test).persist(StorageLevel.MEMORY_AND_DISK)
         paths = {name: f"{out_dir}/{name}" for name in
                  ("predictions", "metrics", "row_funnel", "class_balance", "feature_importance")}
         scored.select(*S.CLASS_EXPORT_COLUMNS).write.mode("overwrite").parquet(paths["predictions"])
         report = metrics.class_report(scored).select(F.lit("forest_classifier").alias("model"), "metric", "value")
-        report = report.unionByName(metrics.class_report(learn.classify(logistic, test)).select(
+        report = report.unionByName(metrics.class_report(by_logistic).select(
             F.lit("logistic_classifier").alias("model"), "metric", "value"))
         report.write.mode("overwrite").parquet(paths["metrics"])
         prepare.row_funnel(flight_table).write.mode("overwrite").parquet(paths["row_funnel"])

@@ -42,6 +42,36 @@ GROUP BY a.faa_class
 """
 
 
+CUBE = ("MKT_CARRIER", "MONTH", "faa_class")
+
+
+def delay_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay measures for every combination of carrier, month and airport class, with all subtotals.
+
+    `level` names the columns a row is grouped by; the others are NULL there.
+    """
+    per_origin = flights(spark, folder).groupBy("MKT_CARRIER", "MONTH", "ORIGIN").agg(
+        F.sum(S.TARGET).alias("s_delay"), F.count(S.TARGET).alias("n_delay"),
+        F.sum(S.DELAY_FLAG).alias("s_flag"), F.count(S.DELAY_FLAG).alias("n_flag"), F.count(F.lit(1)).alias("rows"))
+    classes = read_table(spark, folder, AIRPORTS).select(F.col("airport_code").alias("ORIGIN"), "faa_class")
+    level = F.concat_ws("+", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE])
+    return lookup(per_origin, classes, "ORIGIN", "left").cube(*CUBE).agg(
+        level.alias("level"), F.try_divide(F.sum("s_delay"), F.sum("n_delay")).alias("avg_arr_delay"),
+        F.try_divide(F.sum("s_flag"), F.sum("n_flag")).alias("pct_delayed_15min"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("flight_count"),
+    ).select(F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level"), *CUBE,
+             "avg_arr_delay", "pct_delayed_15min", "flight_count")
+
+
+DELAY_CUBE_SQL = """
+SELECT coalesce(nullif(concat_ws('+', CASE WHEN grouping(MKT_CARRIER) = 0 THEN 'MKT_CARRIER' END, CASE WHEN grouping(MONTH) = 0 THEN 'MONTH' END,
+                                 CASE WHEN grouping(a.faa_class) = 0 THEN 'faa_class' END), ''), 'all') AS level,
+       MKT_CARRIER, MONTH, a.faa_class, avg(ARR_DELAY) AS avg_arr_delay, avg(ARR_DEL15) AS pct_delayed_15min, count(*)::BIGINT AS flight_count
+FROM flight_delays f LEFT JOIN airports a ON a.airport_code = f.ORIGIN
+GROUP BY CUBE (MKT_CARRIER, MONTH, a.faa_class)
+"""
+
+
 def carrier_operator_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Per marketing and operating carrier pair: flights, mean delay, share of the
     marketing carrier's flights, and both carriers' names."""

@@ -18,7 +18,7 @@ from tarmac.functions.columns import delay_band as band_of
 from tarmac.operators import charts, correlate, profile, quantiles, segments
 from tarmac.operators import prepare
 from tarmac.session import run_folder
-from tarmac.sources.tables import flights, read_flight_csv, write_csv
+from tarmac.sources.tables import flights, has_line_breaks, read_flight_csv, write_csv
 
 # ---------------------------------------------------------------- segments
 
@@ -105,9 +105,9 @@ FROM m LEFT JOIN m p ON p.MKT_CARRIER IS NOT DISTINCT FROM m.MKT_CARRIER AND p.M
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Export the flight table as headed CSV files and load it from them, unchanged."""
-    path = run_folder(spark, "flights-csv")
-    write_csv(flights(spark, folder), path)
-    return read_flight_csv(spark, path)
+    path, table = run_folder(spark, "flights-csv"), flights(spark, folder)
+    write_csv(table, path)
+    return read_flight_csv(spark, path, line_breaks=has_line_breaks(table))
 
 
 CSV_SCAN_SQL = "SELECT * FROM flight_delays"

@@ -7,6 +7,8 @@ lazy, so the columns and filters a query uses reach the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tarmac import schema as S
 
@@ -42,11 +44,19 @@ CSV_OPTIONS = {"header": True, "timestampFormat": CSV_TIMESTAMP_FORMAT, "quote":
 _NOTHING = "\x00NULL\x00"
 
 
-def read_csv(spark: SparkSession, path: str, schema=None, infer: bool = False) -> DataFrame:
-    """Read headed CSV files.  With a schema nothing is inferred, and a value that
+def has_line_breaks(df: DataFrame) -> bool:
+    """Whether any text column holds a line break."""
+    texts = [F.contains(F.col(f.name), F.lit("\n")) for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return bool(texts) and not df.where(F.greatest(*texts, F.lit(False))).isEmpty()
+
+
+def read_csv(spark: SparkSession, path: str, schema=None, infer: bool = False, line_breaks: bool = True) -> DataFrame:
+    """Read headed CSV files.  Many tasks share a large file if told that no field
+    holds a line break; else each file is one task's, since only a whole file tells
+    which line breaks end a row.  With a schema nothing is inferred, and a value that
     doesn't fit its column's type ends the job with a message that names the line;
     without one, types are inferred only when asked, since inference is an extra pass."""
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=True, nullValue=_NOTHING, emptyValue="", mode="FAILFAST")
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=line_breaks, nullValue=_NOTHING, emptyValue="", mode="FAILFAST")
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", infer).csv(path)
@@ -57,6 +67,6 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS, nullValue="", emptyValue='""').csv(path)
 
 
-def read_flight_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_flight_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Headed flight CSV files read against the fixed flight schema."""
-    return read_csv(spark, path, schema=S.FLIGHT_SCHEMA)
+    return read_csv(spark, path, schema=S.FLIGHT_SCHEMA, line_breaks=line_breaks)
