@@ -5,13 +5,15 @@ and aligned by simple tree matching, the largest order-preserving match of equal
 tags.  Nodes that read the same on all of them belong to the template; nodes
 whose text varies are slots.  Extraction keeps slots, but not those that hold
 menus, adverts, forms or comments, and keeps to the article where a page marks one.
-Inside articles, lines that stand in the same place on all pages are template too.
+Inside articles, lines that stand in the same place on all pages are template too,
+except headings.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -37,6 +39,13 @@ AROUND = frozenset("head nav footer aside form button select textarea menu dialo
 AROUND_NAMES = re.compile(r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav\w*|sidebar|footer|cookies?|consent|"
                           r"notice|popup|modal|newsletter|subscribe|share|social|comments?|respond|related|breadcrumbs?|"
                           r"login|search)(?:$|[\s_-])", re.I)
+#: Names of parts of an article's element that are not the article; each must be one whole name.
+PART_NAMES = re.compile(r"(?<!\S)(?:ads?|advert\w*|ad-\w+|sponsor\w*|promo\w*|(?:\w+-)?comments?(?:-(?:list|body|section|area|form|thread|content))?|respond|disqus\w*|"
+                        r"(?:related|recommended|more)-(?:posts?|articles?|stories|news|links)|newsletter\S*|cookies?(?:-\w+)?|popup|modal|"
+                        r"social(?:-\w+)?|share(?:-\w+)?|sharing|subscribe\S*|sidebar|breadcrumbs?)(?!\S)", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements nested deeper, or with more parts, are aligned by their text only.
+DEEPEST, MOST_PARTS = 50, 500
 PAGES_PER_HOST = 8
 #: Marks template lines that stand inside articles; no text starts with it.
 INSIDE = "\t"
@@ -51,14 +60,16 @@ class Node:
     tag: str
     names: str = ""
     children: list[Node | str] = field(default_factory=list)
-    #: True if an article is somewhere inside.
+    #: How many articles are somewhere inside, comments not counted.
+    articles: int = 0
+    #: True if all of the page's articles are inside.
     holds: bool = False
 
 
 def parse(page: str) -> Node:
     """The page's elements as a tree, whatever is missing or left open; scripts, styles and markup notes are left out."""
     root = Node("")
-    stack, at = [root], 0
+    stack, at, links = [root], 0, []
     for m in TOKEN.finditer(page):
         if m.start() > at:
             stack[-1].children.append(page[at:m.start()])
@@ -75,25 +86,30 @@ def parse(page: str) -> Node:
                     break
             continue
         ends = {"p"} if tag in ENDS and tag != "p" or tag not in INLINE and tag not in ENDS else ENDS.get(tag, set())
-        for i in range(len(stack) - 1, 0, -1):
-            if stack[i].tag in (ends | ENDS.get(tag, set())):
+        ends = ends | ENDS.get(tag, set())
+        for i in range(len(stack) - 1, 0, -1) if ends else ():
+            if stack[i].tag in ends:
                 del stack[i:]
                 break
             if stack[i].tag in HOLDERS:
                 break
         node = Node(tag, " ".join(x.strip("\"'") for x in NAMED.findall(m.group(4))))
         stack[-1].children.append(node)
-        if tag in ARTICLE:
-            for around in reversed(stack):
-                if around.holds:
-                    break
-                around.holds = True
+        links.append((stack[-1], node))
         if tag not in EMPTY and not m.group(4).endswith("/"):
             stack.append(node)
     stack[-1].children.append(page[at:])
+    for around, node in reversed(links):
+        around.articles += node.articles + is_article(node)
+    for _, node in links:
+        node.holds = 0 < node.articles == root.articles
     return root
 
 
+def is_article(node: Node) -> bool:
+    return node.tag in ARTICLE and not PART_NAMES.search(node.names)
+
+
 def clean(parts: list[str]) -> str:
     return " ".join(html.unescape("".join(parts)).split())
 
@@ -131,33 +147,52 @@ def blocks(node: Node, keep=lambda node, inside: True, inside: bool = False) ->
 def wanted(node: Node, inside: bool) -> bool:
     """False for elements that hold no article text; a header counts as part of the article inside one.
 
-    Names only count outside of articles, and not on the page's root, its body or what holds an article.
+    Outside of articles any name that tells of surroundings counts, but not on the
+    page's root, its body or what holds all of its articles; inside, only names of
+    parts such as comments and adverts do.
     """
     if node.tag in AROUND or node.tag == "header" and not inside:
         return False
-    return inside or node.holds or node.tag in ARTICLE or node.tag in ("html", "body") or not AROUND_NAMES.search(node.names)
+    if inside or node.tag in ARTICLE:
+        return not PART_NAMES.search(node.names)
+    return node.holds or node.tag in ("html", "body") or not AROUND_NAMES.search(node.names)
 
 
 def _running(node: Node) -> str:
     """An inline element's text as it runs on in its block."""
-    return " " if node.tag in EMPTY else "".join(c if isinstance(c, str) else _running(c) for c in node.children)
+    parts, stack = [], [node]
+    while stack:
+        x = stack.pop()
+        if isinstance(x, str):
+            parts.append(x)
+        elif x.tag in EMPTY:
+            parts.append(" ")
+        else:
+            stack += reversed(x.children)
+    return "".join(parts)
 
 
-def _folded(node: Node) -> Node:
+def _folded(node: Node, depth: int = 0) -> Node:
     """A copy for matching: blocks only, neighbours of one kind as one, text gathered in the block that shows it."""
     out, own = Node(node.tag, node.names), []
+    if depth == DEEPEST or sum(isinstance(c, Node) and c.tag not in INLINE for c in node.children) > MOST_PARTS:
+        out.text = "\n".join(t for _, t in blocks(node))  # type: ignore[attr-defined]
+        return out
     for child in node.children:
         if isinstance(child, str):
             own.append(child)
         elif child.tag in INLINE or child.tag in EMPTY:
             own.append(_running(child))
         else:
-            new = _folded(child)
+            new = _folded(child, depth + 1)
             last = out.children[-1] if out.children else None
             if last is not None and (last.tag, last.names) == (new.tag, new.names):
-                last.text += "\n" + new.text  # type: ignore[attr-defined]
+                last.more.append(new.text)  # type: ignore[attr-defined]
             else:
+                new.more = [new.text]  # type: ignore[attr-defined]
                 out.children.append(new)
+    for child in out.children:
+        child.text = "\n".join(child.more)  # type: ignore[attr-defined]
     out.text = clean(own)  # type: ignore[attr-defined]
     return out
 
@@ -174,11 +209,25 @@ def align(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
     if (a.tag, a.names) != (b.tag, b.names):
         return 0, []
     n, m = len(a.children), len(b.children)
-    inner = [[align(x, y) for y in b.children] for x in a.children]
+    weight, inner = np.zeros((n, m), int), {}
+    alike, shown = defaultdict(list), defaultdict(list)
+    for j, y in enumerate(b.children):
+        alike[y.tag, y.names].append(j)
+        for line in _lines(y):
+            shown[line].append(j)
+    for i, x in enumerate(a.children):
+        same = alike[x.tag, x.names]
+        weight[i, same] = PAIR
+        for line in _lines(x):
+            weight[i, [j for j in shown[line] if weight[i, j]]] = PAIR + 1
+        if x.children:
+            for j in same:
+                if b.children[j].children:
+                    inner[i, j] = align(x, b.children[j])
+                    weight[i, j] = inner[i, j][0]
     best = np.zeros((n + 1, m + 1), int)
     for i in range(n):
-        for j in range(m):
-            best[i + 1, j + 1] = max(best[i, j + 1], best[i + 1, j], best[i, j] + inner[i][j][0])
+        best[i + 1, 1:] = np.maximum.accumulate(np.maximum(best[i, 1:], best[i, :-1] + weight[i]))
     pairs, i, j = [(a, b)], n, m
     while i and j:
         if best[i, j] == best[i - 1, j]:
@@ -187,7 +236,7 @@ def align(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
             j -= 1
         else:
             i, j = i - 1, j - 1
-            pairs += inner[i][j][1]
+            pairs += inner[i, j][1] if (i, j) in inner else [(a.children[i], b.children[j])]
     return int(best[n, m]) + PAIR + (not _lines(a).isdisjoint(_lines(b))), pairs
 
 
@@ -239,11 +288,11 @@ def main_blocks(root: Node, template: frozenset[str] = frozenset()) -> list[str]
     while stack:
         node = stack.pop()
         if node.tag in ARTICLE:
-            marked.append(node)
+            marked += [node] if is_article(node) else []
         elif not node.tag or wanted(node, False):
             stack += [c for c in reversed(node.children) if isinstance(c, Node)]
     if marked:
-        return [t for node in marked for _, t in blocks(node, wanted, True) if INSIDE + t not in template]
+        return [t for node in marked for block, t in blocks(node, wanted, True) if block.tag in HEADINGS or INSIDE + t not in template]
     return [t for _, t in blocks(root, wanted) if t not in template]
 
 
@@ -269,7 +318,7 @@ def extract_pages(df: DataFrame, key: str = "page_id", url: str = "url", page: s
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"host": [group["host"].iloc[0]],
-                             "template": ["\n".join(induce(sorted(group["page"].head(2 * PAGES_PER_HOST))))]})
+                             "template": ["\n".join(induce(sorted(set(group["page"]))[:2 * PAGES_PER_HOST]))]})
 
     sample = rows.join(chosen.select("host", "key"), ["host", "key"], "left_semi").select("host", "page")
     templates = cut_lineage(sample.groupBy("host").applyInPandas(learn, "host string, template string"))
