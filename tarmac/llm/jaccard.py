@@ -242,24 +242,25 @@ def _leader_tiles(shared: DataFrame, sets: DataFrame) -> DataFrame:
 def _pairs_apart(placed: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets in different components that share a rare shingle and that sizes and bitmaps don't rule out.
 
-    Sets meet in tiles, two blocks of a shingle's sets at a time, so that only pairs worth comparing leave a task.
+    All sets of a shingle gather round the smallest of them, once for all the
+    shingles it is the smallest of.  They meet in tiles, two blocks of them at a
+    time, so that only pairs worth comparing leave a task.
     """
-    # Shingles that the same sets have, as those of one passage, need one meeting.
-    same = F.struct(F.bit_xor(F.xxhash64("set")).alias("x"), F.bit_xor(F.hash("set")).alias("y"), F.count(F.lit(1)).alias("sets"))
-    meetings = placed.groupBy("shingle").agg(same.alias("same"), F.min("component").alias("x"), F.max("component").alias("y"))
-    meetings = meetings.where("x != y").groupBy("same").agg(F.min("shingle").alias("shingle"))
-    meetings = meetings.select("shingle", F.ceil(F.col("same.sets") / TILE_ROWS).alias("splits"))
-    split, other = F.pmod("set", "splits"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("splits") - 1))
-    tiles = (placed.join(meetings, "shingle").select("shingle", "set", "component", split.alias("split"), other.alias("other"))
-             .select("set", "component", F.xxhash64("shingle", F.least("split", "other"), F.greatest("split", "other")).alias("tile")))
+    meetings = placed.groupBy("shingle").agg(F.min("set").alias("host"), F.min("component").alias("x"), F.max("component").alias("y"))
+    guests = cut_lineage(placed.join(meetings.where("x != y").select("shingle", "host"), "shingle").select("host", "set", "component").distinct())
+    splits = guests.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("splits"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("splits") - 1))
+    tiles = (guests.join(splits, "host").select("host", "set", "component", F.pmod("set", "splits").alias("split"), other.alias("other"))
+             .select("set", "component", "split", F.xxhash64("host", F.least("split", "other"), F.greatest("split", "other")).alias("tile")))
 
     def meet(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("n")
-        names, size, group = (tile[c].to_numpy() for c in ("set", "n", "component"))
+        names, size, group, split = (tile[c].to_numpy() for c in ("set", "n", "component", "split"))
+        two = len(np.unique(split)) > 1  # each block also has a tile of its own
         bits = tile["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(names), -1)
         a, b = [], []
         for i, end in enumerate(np.searchsorted(size, 100 * size // LINK, "right")):
-            others = i + 1 + np.flatnonzero(group[i + 1:end] != group[i])
+            others = i + 1 + np.flatnonzero((group[i + 1:end] != group[i]) & ((split[i + 1:end] != split[i]) | (not two)))
             both = size[others] + size[i]
             most = (both - np.bitwise_count(bits[others] ^ bits[i]).sum(1).astype(np.int64)) // 2
             found = names[others[100 * most >= LINK * (both - most)]]
@@ -268,7 +269,7 @@ def _pairs_apart(placed: DataFrame, sets: DataFrame) -> DataFrame:
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
     tiles = tiles.join(sets.select("set", F.col("n").cast("long").alias("n"), "bits"), "set")
-    pairs = tiles.select("tile", "set", "component", "n", "bits").groupBy("tile").applyInArrow(meet, "a long, b long").distinct()
+    pairs = tiles.select("tile", "set", "component", "split", "n", "bits").groupBy("tile").applyInArrow(meet, "a long, b long").distinct()
     return _may_link(pairs, sets)
 
 
