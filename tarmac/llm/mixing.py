@@ -1,6 +1,7 @@
 """Mixing sources to target weights.
 
-The words of each source are packed into fixed-length blocks.  A mix is a list
+The words of each source are packed into blocks of one length, a small source's
+into shorter ones so that whole blocks can meet its target.  A mix is a list
 of slots in output shards; how many slots of a shard each source gets is drawn
 at random so that every source comes out at its target.  A source's slots run
 through its blocks in a pseudorandom order, and through all of them before any
@@ -26,6 +27,8 @@ from tarmac.session import cut_lineage
 
 SPACE = r"[\x20\x09-\x0D]*"
 BLOCK_WORDS = 128
+#: A source's blocks are shortened, down to one word, until it has about this many.
+FEWEST_BLOCKS = 256
 SHARDS = 64
 #: Documents of a source are packed in groups of about this many rows, each by one task.
 GROUP_ROWS = 20_000
@@ -38,13 +41,14 @@ BROADCAST_GROUPS = 500_000
 
 @dataclass(frozen=True)
 class Share:
-    """What the mix takes from one source: `slots` of its `blocks`, for `target` of its `size` words."""
+    """What the mix takes from one source: `slots` of its `blocks` of `length` words, for `target` of its `size` words."""
 
     source: str | None
     size: int
     target: float
     blocks: int
     slots: int
+    length: int
 
 
 def fill(sizes: list[int], weights: list[float], most: float) -> list[float]:
@@ -68,13 +72,22 @@ def word_count(text: Column) -> Column:
     return F.when(text.rlike(WORD), F.length(F.regexp_replace(text, SPACE + WORD + SPACE, "x"))).otherwise(0).cast("long")
 
 
+def in_blocks(groups: DataFrame, block_words: int) -> DataFrame:
+    """`groups` (source, group, words) with the `length` of their source's blocks and how many `blocks` each fills."""
+    size = F.sum("words").over(Window.partitionBy("source"))
+    return (groups.withColumn("length", F.greatest(F.lit(1), F.least(F.lit(block_words), F.floor(size / FEWEST_BLOCKS))))
+            .withColumn("blocks", F.ceil(F.col("words") / F.col("length"))))
+
+
 def shares(blocks: DataFrame, weights, most: float) -> tuple[list[Share], DataFrame]:
     """One Share for each source, and the first block number of each of its groups."""
-    totals = blocks.groupBy("source").agg(F.sum("words").alias("words"), F.sum("blocks").alias("blocks")).collect()
+    totals = blocks.groupBy("source").agg(F.sum("words").alias("words"), F.sum("blocks").alias("blocks"),
+                                          F.max("length").alias("length")).collect()
     totals.sort(key=lambda r: (r.source is None, (r.source or "").encode()))
     targets = fill([r.words for r in totals], weights(len(totals)), most)
     order = Window.partitionBy("source").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
-    found = [Share(r.source, r.words, t, r.blocks, min(int(most * r.blocks), round(t * r.blocks / r.words)) if r.words else 0)
+    found = [Share(r.source, r.words, t, r.blocks, min(int(most * r.blocks), round(t * r.blocks / r.words)) if r.words else 0,
+                   r.length)
              for r, t in zip(totals, targets)]
     return found, blocks.withColumn("first", F.coalesce(F.sum("blocks").over(order), F.lit(0)))
 
@@ -163,10 +176,10 @@ def lay_out(df: DataFrame, key: str, text: str, source: str, weights, most: floa
     groups = max(1, rows.count() // GROUP_ROWS)
     rows = rows.withColumn(text, F.col(text).cast("string")).withColumn("__size", word_count(F.col(text)))
     rows = rows.withColumn("__group", F.pmod(F.xxhash64(F.col(key), F.col("__size")), F.lit(groups)))
-    totals = cut_lineage(rows.groupBy(F.col(source).alias("source"), F.col("__group").alias("group"))
-                         .agg(F.sum("__size").alias("words")).withColumn("blocks", F.ceil(F.col("words") / block_words)))
+    totals = cut_lineage(in_blocks(rows.groupBy(F.col(source).alias("source"), F.col("__group").alias("group"))
+                                   .agg(F.sum("__size").alias("words")), block_words))
     found, first = shares(totals, weights, most)
-    plan = Slots(found, draw(found, shards, seed), seed)
+    plan, lengths = Slots(found, draw(found, shards, seed), seed), [s.length for s in found]
     names = df.sparkSession.createDataFrame([(i, s.source) for i, s in enumerate(found)], "number int, name string")
     first = (first.join(F.broadcast(names), first["source"].eqNullSafe(names["name"]))
              .select(F.col("source").alias("__source"), F.col("group").alias("__in"), F.col("number").alias("__number"),
@@ -190,7 +203,7 @@ def lay_out(df: DataFrame, key: str, text: str, source: str, weights, most: floa
                         some.column(text_at).to_pylist())):
                     if (number, g) != group:
                         group, row, start = (number, g), 0, 0
-                    parts += [(i, first + block, place, piece) for block, place, piece in cut(t or "", size, start, block_words)]
+                    parts += [(i, first + block, place, piece) for block, place, piece in cut(t or "", size, start, lengths[number])]
                     order.append(row)
                     row, start = row + 1, start + size
                 owner, block, place = np.array([p[:3] for p in parts], np.int64).reshape(-1, 3).T

@@ -136,6 +136,16 @@ def test_mixed_blocks_hold_the_words_of_the_mix(spark, none):
     assert mixing.mixed_blocks(none).count() == 0
 
 
+def test_small_sources_meet_their_targets(spark):
+    # Invented texts: three sources with one text each, and one word alone beside a large source.
+    even = spark.createDataFrame([(i, "word " * 100, "en", f"s{i}", 0.5) for i in range(3)], SCHEMA)
+    assert [r.taken for r in mixing.mix(even).orderBy("doc_id").collect()] == pytest.approx([187.5, 75, 37.5], abs=1)
+    uneven = spark.createDataFrame([(i, "a b c d e " * 900, "en", "s0", 0.5) for i in range(20)] + [(99, "x", "en", "s1", 0.5)], SCHEMA)
+    found = mixing.mix(uneven).collect()
+    assert sum(r.taken for r in found if r.doc_id < 99) == pytest.approx(89_998, rel=0.01)
+    assert [r.taken for r in found if r.doc_id == 99] == [3]
+
+
 def test_mix_counts_the_words_of_its_blocks(docs):
     held = collections.Counter()
     for r in mixing.mixed_blocks(docs).collect():
