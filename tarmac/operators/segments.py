@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac import schema as S
-from tarmac.functions.columns import col_of, delay_band
+from tarmac.functions.columns import col_of, delay_band, known
 
 
 def delay_measures(value: str = S.TARGET, flag: str = S.DELAY_FLAG) -> list[Column]:
@@ -100,3 +100,20 @@ def ranked_means(df: DataFrame, cols: Sequence[str], label: str = "cause",
 def share_of_group(count_col: str, group: Sequence[str]) -> Column:
     """A segment's rows over all rows of its parent group, on an aggregated table."""
     return F.col(count_col) / F.sum(count_col).over(Window.partitionBy(*[col_of(g) for g in group]))
+
+
+def adjusted_delays(df: DataFrame, by: str, given: Sequence[Column], value: str = S.TARGET) -> DataFrame:
+    """How much higher each group's mean is than is usual where its rows are, `given` naming what a row is compared within.
+
+    A row's expected value is the mean of all rows, of every group, that equal it
+    in `given`.  Rows are summed up per group and place first.  NULL and NaN don't count.
+    """
+    places = [f"_place{i}" for i in range(len(given))]
+    sums = (df.where(known(value)).groupBy(by, *[c.alias(p) for c, p in zip(given, places)])
+            .agg(F.sum(value).alias("_sum"), F.count(F.lit(1)).alias("_rows")))
+    place = Window.partitionBy(*places)
+    usual = F.col("_rows") * F.sum("_sum").over(place) / F.sum("_rows").over(place)
+    means = sums.withColumn("_usual", usual).groupBy(by).agg(
+        F.sum("_rows").alias("flight_count"), (F.sum("_sum") / F.sum("_rows")).alias("avg_arr_delay"),
+        (F.sum("_usual") / F.sum("_rows")).alias("expected_arr_delay"))
+    return means.withColumn("adjusted_delay", F.col("avg_arr_delay") - F.col("expected_arr_delay"))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from tarmac.plans import feed, models, reference, reports, timeline
+from tarmac.plans import feed, models, monitoring, reference, reports, timeline
 from tests.compare import assert_same_rows, duck
 
-PLAN_MODULES = [reports, reference, feed, models, timeline]
+PLAN_MODULES = [reports, reference, feed, models, monitoring, timeline]
 
 
 def _cases():
@@ -34,6 +34,7 @@ def test_query_matches_sql(spark, medium_dir, con, query, sql):
     "delay_by_weekday", "missing_counts", "numeric_summary", "weather_correlations", "complete_cases",
     "delay_percentiles", "delay_histogram", "record_quality_checks", "delivery_duplicates",
     "prior_delay_features", "schedule_congestion", "bad_spells", "delay_cube",
+    "adjusted_carrier_delays", "cancellation_impact", "carrier_passenger_delays",
     "flight_weather_enrichment", "category_index", "roc_auc", "weighted_f1", "carrier_operator_breakdown"}])
 def test_odd_tables_match_sql(spark, odd_dir, query, sql):
     """The copy with NULLs, repeated rows and repeated keys gives the same answers."""
