@@ -1,9 +1,13 @@
-"""Exact BM25 search over an inverted index in shards.
+"""Exact BM25 search over an inverted index in shards, by block-max WAND.
 
 A shard's postings are cut at every 128 documents, and each piece knows its
 largest term frequency and shortest document, hence a bound on what a term can
-add there.  A query first scores the blocks of documents with the highest summed
-bounds, then only those whose bound reaches the score of its k-th best document.
+add there.  A query visits the blocks of documents from the highest summed bound
+down and stops at the first that can't reach the score of its k-th best document
+so far.  Within a block, only documents with a term from the pivot on are scored:
+the terms before it can't reach that score together.  The threshold rises with
+every visit and is carried from shard to shard within a task.
+
 Document frequencies and the mean length are those of the whole collection, so
 the best of all shards' results are the exact best.
 """
@@ -22,9 +26,12 @@ from tarmac.session import cut_lineage
 
 K1, B = 1.2, 0.75
 BLOCK = 128
-SHARD_CHARACTERS = 8_000_000
-QUERIES_AT_ONCE = 1000
+SHARD_CHARACTERS = 12_000_000
+#: Queries are sent to the shards in blocks of about so many different words.
+TERMS_AT_ONCE = 1_000_000
 FIRST_BLOCKS = 4
+#: Bounds and scores add the same numbers in another order, so they are compared with this much room.
+ROOM = 1 - 1e-9
 
 PARTS = {"keys": "<i8", "lengths": "<i4", "terms": "<u8", "term_starts": "<i8", "blocks": "<i4", "starts": "<i8",
          "most": "<i4", "least": "<i4", "docs": "<i4", "times": "<i4"}
@@ -73,35 +80,62 @@ def impact(times: np.ndarray, lengths: np.ndarray, mean: float) -> np.ndarray:
     return times * (K1 + 1) / (times + K1 * (1 - B + B * lengths / mean))
 
 
-def search(index: dict[str, np.ndarray], terms: np.ndarray, weights: np.ndarray, mean: float,
-           k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and scores of the shard's k best documents; equal scores go by key, documents without a term are left out."""
+def from_pivot(block: np.ndarray, bound: np.ndarray, least: float) -> np.ndarray:
+    """Which pieces lie at or after their block's pivot: with all weaker ones of the block they can reach `least`."""
+    order = np.lexsort((bound, block))
+    total = np.cumsum(bound[order])
+    first = np.flatnonzero(np.append(True, np.diff(block[order]) != 0))
+    before = np.repeat(total[first] - bound[order[first]], np.diff(np.append(first, len(order))))
+    reach = np.empty(len(order), bool)
+    reach[order] = total - before >= least * ROOM
+    return reach
+
+
+def search(index: dict[str, np.ndarray], terms: np.ndarray, weights: np.ndarray, mean: float, k: int,
+           least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and scores of the shard's k best documents that score at least `least`.
+
+    Equal scores go by key; documents without a term are left out.
+    """
+    if not len(index["terms"]):
+        return index["keys"][:0], np.zeros(0)
     at = np.searchsorted(index["terms"], terms)
-    known = np.flatnonzero(index["terms"][np.minimum(at, len(index["terms"]) - 1)] == terms) if len(index["terms"]) else at[:0]
+    known = np.flatnonzero(index["terms"][np.minimum(at, len(index["terms"]) - 1)] == terms)
     start, end = index["term_starts"][at[known]], index["term_starts"][at[known] + 1]
     pieces, weight = ranges(start, end), np.repeat(weights[known], end - start)
     block = index["blocks"][pieces]
-    bound = np.bincount(block, weight * impact(index["most"][pieces], index["least"][pieces], mean))
-    order = np.argsort(-bound, kind="stable")
-    scores, least = np.zeros(len(index["keys"])), 0.0
-    first = True
-    while len(order):
-        todo = order[:FIRST_BLOCKS] if first else order[bound[order] >= least * (1 - 1e-9)]
-        chosen = np.zeros(len(bound), bool)
-        chosen[todo] = True
+    bound = weight * impact(index["most"][pieces], index["least"][pieces], mean)
+    blocks = np.bincount(block, bound)
+    order = np.argsort(-blocks, kind="stable")
+    order = order[blocks[order] > 0]
+    found, scores, step = [np.zeros(0, np.int64)], [np.zeros(0)], FIRST_BLOCKS
+    best = np.zeros(0)
+    while len(order) and blocks[order[0]] >= least * ROOM:
+        todo, order = order[:step], order[step:]
+        chosen = np.zeros(len(blocks), bool)
+        chosen[todo[blocks[todo] >= least * ROOM]] = True
         use = np.flatnonzero(chosen[block])
         a, b = index["starts"][pieces[use]], index["starts"][pieces[use] + 1]
         post = ranges(a, b)
-        doc = index["docs"][post]
-        scores += np.bincount(doc, np.repeat(weight[use], b - a) * impact(index["times"][post], index["lengths"][doc], mean),
-                              len(scores))
-        if not first:
-            break
-        least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
-        order, first = order[FIRST_BLOCKS:], False
-    best = np.flatnonzero(scores > 0)
-    best = best[np.lexsort((index["keys"][best], -scores[best]))][:k]
-    return index["keys"][best], scores[best]
+        doc, gain = index["docs"][post], np.repeat(weight[use], b - a)
+        if least > 0:
+            wanted = np.zeros(len(index["keys"]), bool)
+            wanted[doc[np.repeat(from_pivot(block[use], bound[use], least), b - a)]] = True
+            some = np.flatnonzero(wanted[doc])
+            post, doc, gain = post[some], doc[some], gain[some]
+        total = np.bincount(doc, gain * impact(index["times"][post], index["lengths"][doc], mean))
+        hit = np.flatnonzero(total > 0)
+        hit = hit[total[hit] >= least * ROOM]
+        found.append(hit)
+        scores.append(total[hit])
+        best = np.append(best, total[hit])
+        if len(best) >= k:
+            best = np.partition(best, -k)[-k:]
+            least = max(least, best[0])
+        step *= 2
+    doc, score = np.concatenate(found), np.concatenate(scores)
+    top = np.lexsort((index["keys"][doc], -score))[:k]
+    return index["keys"][doc[top]], score[top]
 
 
 def _index(rows: DataFrame, shards: int) -> DataFrame:
@@ -113,13 +147,64 @@ def _index(rows: DataFrame, shards: int) -> DataFrame:
     return placed.groupBy("shard").applyInPandas(build, ", ".join(f"{n} binary" for n in PARTS))
 
 
+def _loaded(frames: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
+    for frame in frames:
+        for row in frame.to_dict("records"):
+            yield {n: np.frombuffer(row[n], kind) for n, kind in PARTS.items()}
+
+
+def _sizes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each shard's numbers of documents and words."""
+    for shard in _loaded(frames):
+        yield pd.DataFrame({"docs": [len(shard["keys"])], "words": [int(shard["lengths"].sum())]})
+
+
+def _frequencies(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """In how many documents of a shard each of its terms is."""
+    for shard in _loaded(frames):
+        yield pd.DataFrame({"term": shard["terms"].view(np.int64), "n": np.diff(shard["starts"][shard["term_starts"]])})
+
+
+def _query_terms(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        text, term, times, _ = term_counts(frame["text"].tolist())
+        yield pd.DataFrame({"query_id": frame["key"].to_numpy()[text], "term": term.view(np.int64), "times": times})
+
+
+def _weighted(queries: DataFrame, index: DataFrame, docs: int) -> DataFrame:
+    """(query_id, terms, weights): the terms of each query that the index has, with their weights."""
+    known = index.mapInPandas(_frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    asked = (queries.mapInPandas(_query_terms, "query_id long, term long, times long")
+             .groupBy("query_id", "term").agg(F.sum("times").alias("times")))
+    weight = F.col("times") * F.log(1 + (docs - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    each = F.array_sort(F.collect_list(F.struct("term", weight.alias("weight"))))
+    return (asked.join(known, "term").groupBy("query_id").agg(each.alias("each"))
+            .select("query_id", F.col("each.term").alias("terms"), F.col("each.weight").alias("weights")))
+
+
+def _answers(queries: list[tuple[int, np.ndarray, np.ndarray]], mean: float, k: int):
+    """A function that finds the k best documents of each shard for each query, but none that an earlier shard rules out."""
+    def answer(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = np.zeros((len(queries), k))
+        for shard in _loaded(frames):
+            found = []
+            for i, (name, terms, weights) in enumerate(queries):
+                keys, scores = search(shard, terms, weights, mean, k, best[i, 0])
+                best[i] = np.sort(np.append(best[i], scores))[-k:]
+                found.append((np.full(len(keys), name), keys, scores))
+            yield pd.DataFrame(dict(zip(("query_id", "key", "score"), map(np.concatenate, zip(*found)))))
+    return answer
+
+
 def top_k(df: DataFrame, queries: DataFrame, key: str = "doc_id", text: str = "text", k: int = 10) -> DataFrame:
     """(query_id, rank, key, score): the k rows that match each query best.
 
-    Words are compared in lower case.  `queries` has the same columns as `df`; it
-    is taken in blocks of QUERIES_AT_ONCE, and a row that is in both finds itself.
-    Rows with a NULL key are left out on either side; a query without words, or
-    with words that no row has, finds nothing.  Equal scores go by key.
+    Words are compared in lower case.  `queries` has the same columns as `df`; a
+    row that is in both finds itself, and different texts with one key are asked
+    as one.  Queries are weighted in a distributed table and sent to the shards in
+    blocks of about TERMS_AT_ONCE words.  Rows with a NULL key are left out on
+    either side; a query without words, or with words that no row has, finds
+    nothing.  Equal scores go by key.
     """
     def read(frame: DataFrame) -> DataFrame:
         return (frame.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
@@ -128,55 +213,16 @@ def top_k(df: DataFrame, queries: DataFrame, key: str = "doc_id", text: str = "t
     rows = read(df)
     characters = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     index = cut_lineage(_index(rows, max(1, characters // SHARD_CHARACTERS)))
-    asked = cut_lineage(read(queries).distinct())
-    blocks = max(1, -(-asked.count() // QUERIES_AT_ONCE))
-
-    def loaded(frames: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
-        for frame in frames:
-            for row in frame.to_dict("records"):
-                yield {n: np.frombuffer(row[n], kind) for n, kind in PARTS.items()}
-
-    def measure(terms: np.ndarray):
-        def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total, docs, words = np.zeros(len(terms), np.int64), 0, 0
-            for shard in loaded(frames):
-                at = np.searchsorted(terms, shard["terms"])
-                hit = np.flatnonzero(terms[np.minimum(at, len(terms) - 1)] == shard["terms"])
-                size = np.diff(shard["starts"][shard["term_starts"]])
-                total[at[hit]] += size[hit]
-                docs, words = docs + len(shard["keys"]), words + int(shard["lengths"].sum())
-            yield pd.DataFrame({"docs": [docs], "words": [words], "total": [total.tobytes()]})
-        return count
-
-    def add(frame: pd.DataFrame) -> pd.DataFrame:
-        total = np.sum([np.frombuffer(t, np.int64) for t in frame["total"]], axis=0)
-        return pd.DataFrame({"docs": [frame["docs"].sum()], "words": [frame["words"].sum()], "total": [total.tobytes()]})
-
-    results = None
+    size = index.mapInPandas(_sizes, "docs long, words long").agg(F.sum("docs").alias("docs"), F.sum("words").alias("words")).first()
+    weighted = cut_lineage(_weighted(read(queries).distinct(), index, size.docs or 0))
+    blocks = -(-(weighted.agg(F.sum(F.size("terms"))).first()[0] or 0) // TERMS_AT_ONCE)
+
+    results = df.sparkSession.createDataFrame([], "query_id long, key long, score double")
     for block in range(blocks):
-        some = asked.where(F.pmod(F.xxhash64("key", "text"), F.lit(blocks)) == block).collect()
-        doc, term, times, _ = term_counts([r.text for r in some])
-        terms = np.unique(term)
-        if not len(terms):
-            continue
-        kind = "docs long, words long, total binary"
-        counted = index.mapInPandas(measure(terms), kind).withColumn("all", F.lit(0)).groupBy("all").applyInPandas(add, kind).first()
-        n = np.frombuffer(counted.total, np.int64)
-        idf = np.log(1 + (counted.docs - n + 0.5) / (n + 0.5))
-        weights, mean = idf[np.searchsorted(terms, term)] * times, counted.words / max(1, counted.docs)
-        edges = np.searchsorted(doc, np.arange(len(some) + 1))
-        names = [r.key for r in some]
-
-        def answer(frames, names=names, term=term, weights=weights, edges=edges, mean=mean):
-            for shard in loaded(frames):
-                for name, a, b in zip(names, edges, edges[1:]):
-                    keys, scores = search(shard, term[a:b], weights[a:b], mean, k)
-                    yield pd.DataFrame({"query_id": name, "key": keys, "score": scores})
-
-        found = index.mapInPandas(answer, "query_id long, key long, score double")
-        results = found if results is None else results.unionByName(found)
-    if results is None:
-        results = df.sparkSession.createDataFrame([], "query_id long, key long, score double")
+        some = [(r.query_id, np.array(r.terms, np.int64).view(np.uint64), np.array(r.weights))
+                for r in weighted.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).collect()]
+        if some:
+            results = results.unionByName(index.mapInPandas(_answers(some, size.words / size.docs, k), results.schema))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "key")
     return (results.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("key").alias(key), "score"))

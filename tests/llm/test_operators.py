@@ -224,6 +224,54 @@ def test_languages_are_told_apart(spark, docs, none):
     assert {x.lang_pred for x in language.identify_language(docs, language.fit_language(none)).collect()} == {"und"}
 
 
+def test_search_prunes_blocks_and_merges_shards(spark, none, monkeypatch):
+    # Invented texts: rare and common words, so that bounds differ from block to block, and copies that tie.
+    r = np.random.default_rng(3)
+    texts = [" ".join(f"w{int(w)}" for w in r.zipf(1.3, int(r.integers(1, 60))) % 3000) for _ in range(3000)]
+    texts[2000:2040] = texts[:40]
+    counts = [collections.Counter(t.split()) for t in texts]
+    size = np.array([sum(c.values()) for c in counts])
+    having = collections.defaultdict(list)
+    for i, c in enumerate(counts):
+        for w, times in c.items():
+            having[w].append((i, times))
+    want = {}
+    for q in range(0, 3000, 100):
+        score = np.zeros(len(texts))
+        for w, times in counts[q].items():
+            i, n = np.array(having[w]).T
+            score[i] += times * np.log(1 + (len(texts) - len(i) + 0.5) / (len(i) + 0.5)) * n * 2.2 / (
+                n + 1.2 * (0.25 + 0.75 * size[i] / size.mean()))
+        want[q] = sorted(score[score > 0], reverse=True)[:10]
+    monkeypatch.setattr(search, "SHARD_CHARACTERS", sum(map(len, texts)) // 4)
+    monkeypatch.setattr(search, "TERMS_AT_ONCE", 200)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = collections.defaultdict(list)
+    for x in search.top_k(docs, docs.where("doc_id % 100 = 0")).orderBy("query_id", "rank").collect():
+        found[x.query_id].append((x.doc_id, x.score))
+    assert set(found) == set(want)
+    for q, best in found.items():
+        assert [s for _, s in best] == pytest.approx(want[q])
+        assert best == sorted(best, key=lambda x: (-x[1], x[0]))
+    assert search.top_k(none, docs).count() == 0 and search.top_k(docs, none).count() == 0
+
+
+def test_search_visits_few_blocks():
+    # Invented texts: one word marks a few texts, all texts share the others.
+    texts = ["common words here" + (" rare" * 3 if i in (5, 700, 701) else "") for i in range(2000)]
+    index = search.build_index(np.arange(2000), texts)
+    _, terms, _, _ = search.term_counts(["common rare"])
+    rare = search.term_counts(["rare"])[1][0]
+    weights = np.where(terms == rare, 5.0, 0.01)
+    touched = []
+    class Watched(dict):
+        def __getitem__(self, name):
+            touched.append(name)
+            return super().__getitem__(name)
+    keys, _ = search.search(Watched(index), terms, weights, 3.0, 3)
+    assert sorted(keys) == [5, 700, 701] and touched.count("times") == 1
+
+
 def test_search_is_exact(docs, rows):
     keyed = [r for r in rows if r[0] is not None]
     counts = [collections.Counter((t or "").lower().split()) for _, t, *_ in keyed]
