@@ -2,8 +2,8 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers in their fixed
 formats are always found.  Wide generators then propose further spans, which may
-overlap: written-out addresses, phone numbers without a plus sign, numbers with
-other separators.  Gradient-boosted trees judge each by its format and context,
+overlap: written-out addresses, any run of 8 to 15 digits, numbers with other
+separators.  Gradient-boosted trees judge each by its format and context,
 and spans over a kind's threshold are added where they touch no other.
 
 No labelled personal data is needed, or used: the trees learn from examples
@@ -36,10 +36,13 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 AT = re.compile(r"\s?[(\[]\s?at\s?[)\]]\s?|\sat\s|@", re.I)
 BEFORE_AT = re.compile(r"[\w.%+-]{1,64}$")
 AFTER_AT = re.compile(r"[\w-]{1,63}(?:(?:\.|\s?[(\[]\s?dot\s?[)\]]\s?|\sdot\s)[A-Za-z]{2,24}\b){1,4}", re.I)
-CANDIDATES = {
-    "card": re.compile(r"(?<![\w.])[0-9]{4}([./_])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![\w.])"),
-    "phone": re.compile(r"(?<![\w.+(])\(?[0-9]{2,4}\)?[\x20./-]{0,2}[0-9]{3,4}[\x20./-]{1,2}[0-9]{3,4}(?![\w.])"),
-}
+CANDIDATES = (
+    ("ip", re.compile(r"(?<![\w.])[0-9]{1,3}(?:(?:\x20?\.\x20?|[(\[]\.[)\]]|\x20?[(\[]?dot[)\]]?\x20?)[0-9]{1,3}){3}(?!\w)")),
+    ("card", re.compile(r"(?<![\w.])[0-9]{4}([./_])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![\w.])")),
+    ("phone", re.compile(r"(?<![\w.+(])\(?[0-9]{2,4}\)?[\x20./-]{0,2}[0-9]{3,4}[\x20./-]{1,2}[0-9]{3,4}(?![\w.])")),
+    # Any whole run of 8 to 15 digits, however it is grouped.
+    ("phone", re.compile(r"(?<![\w.+(])(?<![0-9][\x20./-])\(?[0-9](?:[\x20()./-]{0,3}[0-9]){7,14}(?!\w|[\x20()./-]{1,3}[0-9])")),
+)
 ASKS = re.compile(r"\b(?:call|phone|tel|mobile|fax|reach|contact|mail|write|card|visa|pay|ruf|appel|llam)\w*", re.I)
 DENIES = re.compile(r"\b(?:version|isbn|order|invoice|page|item|serial|date|no|nr|ref|price|total|id|model)\b", re.I)
 CONTEXT = 30
@@ -84,7 +87,8 @@ def candidates(text: str) -> list[tuple[str, int, int]]:
         name, host = BEFORE_AT.search(text[max(0, at.start() - 64):at.start()]), AFTER_AT.match(text, at.end())
         if name and host:
             spans.append(("email", at.start() - len(name.group()), host.end()))
-    return spans + [(kind, *m.span()) for kind, pattern in CANDIDATES.items() for m in pattern.finditer(text)]
+    spans += {(kind, *m.span()) for kind, pattern in CANDIDATES for m in pattern.finditer(text)}
+    return sorted(spans, key=lambda s: (KINDS.index(s[0]), *s[1:]))
 
 
 def features(text: str, span: tuple[str, int, int]) -> list[float]:
@@ -97,7 +101,8 @@ def features(text: str, span: tuple[str, int, int]) -> list[float]:
             float(bool(re.search(r"\sat\s", body, re.I))), float(bool(re.search(r"\sdot\s", body, re.I))),
             float(len(digits) >= 12 and luhn(digits)), float(bool(ASKS.search(before))),
             float(bool(DENIES.search(before))), float(before.rstrip()[-1:] in ("$", "#", "€", "£")),
-            float(after.lstrip()[:1] in ("%", "$", "€")), float(digits[:2] in ("19", "20"))]
+            float(after.lstrip()[:1] in ("%", "$", "€")), float(digits[:2] in ("19", "20")),
+            max((int(part) for part in re.findall("[0-9]{1,15}", body)), default=0)]
 
 
 def made_up_examples(n: int, seed: int = 11) -> list[tuple[str, tuple[str, int, int], int]]:
@@ -129,13 +134,36 @@ def made_up_examples(n: int, seed: int = 11) -> list[tuple[str, tuple[str, int,
         lambda: f"{num(4)}-{num(4)}-{num(4)}",
         lambda: f"{num(2)}/{num(3)}/{num(4)}",
     ]
+    # Bare or loosely grouped digits are phone numbers only where the words before them say so.
+    digits = [
+        lambda: num(r.randint(8, 13)),
+        lambda: " ".join(num(2) for _ in range(5)),
+        lambda: f"0{num(r.randint(2, 4))}{r.choice(' /-')}{num(r.randint(5, 8))}",
+        lambda: f"00{num(2)} {num(r.randint(2, 3))} {num(r.randint(5, 7))}",
+    ]
+    dates = [
+        lambda: f"{r.choice(['19', '20'])}{num(2)}-{r.randint(1, 12):02}-{r.randint(1, 28):02}",
+        lambda: f"{r.randint(1, 28):02}{(s := r.choice('./-'))}{r.randint(1, 12):02}{s}{r.choice(['19', '20'])}{num(2)}",
+    ]
+
+    def host(most: int) -> str:
+        while True:
+            parts = [r.randint(0, most) for _ in range(4)]
+            if (max(parts) <= 255) == (most == 255):
+                return r.choice([" . ", ". ", "[.]", "(.)", " dot ", "[dot]"]).join(map(str, parts))
+
+    real.append(lambda: host(255))
+    fake += [lambda: host(999), *dates]
     asks = ["call", "phone:", "tel.", "mobile", "contact", "mail", "write to", "card", "pay with"]
     denies = ["version", "ISBN", "order", "invoice", "page", "item", "serial", "ref", "total", "$", "#"]
     rows = []
     while len(rows) < n:
         label = r.random() < 0.5
         cue = (r.choice(asks) if label else r.choice(denies)) if r.random() < 0.5 else word()
-        text = f"{word()} {word()} {cue} {r.choice(real if label else fake)()} {word()} {word()}"
+        body = r.choice(real if label else fake)
+        if r.random() < 0.3:
+            cue, body = r.choice(asks[:5] if label else [*denies, word()]), r.choice(digits)
+        text = f"{word()} {word()} {cue} {body()} {word()} {word()}"
         rows += [(text, span, int(label)) for span in candidates(text)]
     return rows[:n]
 
@@ -173,7 +201,7 @@ def _tree(root) -> np.ndarray:
     return np.array(rows)
 
 
-def fit_spans(spark: SparkSession, examples: int = 3000, precision: float = 0.99) -> SpanModel:
+def fit_spans(spark: SparkSession, examples: int = 6000, precision: float = 0.99) -> SpanModel:
     """Boost trees on two thirds of the made-up examples and set each kind's threshold on the rest.
 
     The threshold is the lowest score from which at least `precision` of the
@@ -187,7 +215,7 @@ def fit_spans(spark: SparkSession, examples: int = 3000, precision: float = 0.99
     fitted = GBTClassifier(maxIter=15, maxDepth=4, stepSize=0.3, seed=5).fit(data)
     trees = [(w, _tree(t._java_obj.rootNode())) for w, t in zip(fitted.treeWeights, fitted.trees)]
     model = SpanModel(trees, {})
-    for kind in ("email", *CANDIDATES):
+    for kind in KINDS:
         scored = sorted(((model.score(features(t, s)), y) for t, s, y in check if s[0] == kind), reverse=True)
         right, limit = 0, 2.0
         for i, (score, y) in enumerate(scored, 1):
@@ -202,11 +230,13 @@ def extend(text: str, base: list[tuple[str, int, int]], model: SpanModel | None)
     """`base` and the accepted candidates that touch no span of it, nor a better candidate."""
     if model is None:
         return base
-    taken, added = [s[1:] for s in base], []
+    taken, added = bytearray(len(text)), []
+    for _, start, end in base:
+        taken[start:end] = b"x" * (end - start)
     scored = sorted(((-model.score(features(text, c)), c) for c in candidates(text)))
     for score, (kind, start, end) in scored:
-        if -score >= model.thresholds[kind] and all(end <= a or start >= b for a, b in taken):
-            taken.append((start, end))
+        if -score >= model.thresholds[kind] and not any(taken[start:end]):
+            taken[start:end] = b"x" * (end - start)
             added.append((kind, start, end))
     return sorted(base + added, key=lambda s: (KINDS.index(s[0]), s[1])) if added else base
 

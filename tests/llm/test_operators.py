@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import collections
 import os
 import random
@@ -9,6 +10,7 @@ import re
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -192,12 +194,41 @@ def test_tokens_round_trip(spark, docs, rows):
         assert all(0 <= s < len(text) for s in codec.offsets(ids))
 
 
+def test_ids_equal_a_plain_encoder(docs, rows):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.read().splitlines())}
+    pieces = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
+    def plain(text):
+        """Merge the neighbours of lowest rank until none are left to merge."""
+        for piece in pieces.findall(text):
+            parts = [bytes([b]) for b in piece.encode()]
+            while True:
+                pairs = [ranks.get(a + b, len(ranks)) for a, b in zip(parts, parts[1:])]
+                if not pairs or min(pairs) == len(ranks):
+                    break
+                i = pairs.index(min(pairs))
+                parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            yield from (ranks[p] for p in parts)
+
+    codec = bpe.Codec(bpe.load_tokenizer(docs, path))
+    odd = ["it's we'll I'D", "  two  spaces \n\n\t x ", "½ Ⅷ ٣٤ 12,345.67", "naïve 中文 😀👍🏽 <|endoftext|>", "\x1c\x85\u3000_a_b", "x" * 300]
+    for text in [*(t or "" for _, t, *_ in rows), *odd]:
+        assert list(codec.encode(text)) == list(plain(text)), text[:50]
+
+
 def test_personal_data(spark, docs, none):
     model = pii.fit_spans(spark)
     text = "mail a.b@c.example.org or joe (at) site (dot) com, call +1 (212) 555-0100, card 4111 1111 1111 1111, host 10.0.0.1"
     kinds = [s[0] for s in pii.extend(text, pii.fixed_formats(text), model)]
     assert kinds == ["email", "email", "ip", "card", "phone"]
     assert pii.redact("at 10.0.0.1.", [("ip", 3, 11)]) == "at <ip>."
+    # Invented numbers: each is written loosely, and only the words around it tell some from serial numbers.
+    for loose in ("01 23 45 67 89", "030 1234567", "0049 30 1234567", "2125550100", "10 . 0 . 0 . 1"):
+        assert [(text[a:b]) for text in [f"please call {loose} today"] for _, a, b in pii.extend(text, [], model)] == [loose]
+    for clean in ("order 2125550100 sent", "on 2024-03-15 we met", "on 15.03.2024 we met", "version 10 . 300 . 0 . 1 is out", "invoice 0301234567"):
+        assert pii.extend(clean, pii.fixed_formats(clean), model) == []
     assert pii.add_spans(docs, model).count() == docs.count() and pii.add_spans(none, model).count() == 0
     assert pii.redact_column(docs, model).columns == docs.columns
 
