@@ -49,6 +49,17 @@ def test_importances(prepared):
     assert [r.rank for r in top] == list(range(1, 22))
 
 
+def test_forest_grows_alike_without_keeping_the_nodes_of_rows(prepared):
+    """Kept nodes take more memory than the rows themselves, and change no tree."""
+    train = prepared[1]
+    shared = feats.fit_features(train)
+    frame = learn.training_frame(train, shared, S.LABEL)
+    plain, keeping = (learn.fit_forest_classifier(frame, features=shared, numTrees=5, **more).stages[-1]
+                      for more in ({}, {"cacheNodeIds": True}))
+    assert not plain.getCacheNodeIds()
+    assert plain.toDebugString.split("\n")[1:] == keeping.toDebugString.split("\n")[1:]
+
+
 def test_unseen_categories_score(spark, prepared):
     rows, _, _, forest, _, _ = prepared
     # A made-up carrier and airport the model never saw.
