@@ -14,9 +14,10 @@ FEED_LINE_SCHEMA = StructType([
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1,
                 fmt: str = "parquet") -> DataFrame:
-    """New files of a folder as a stream, at most `files_per_batch` per micro-batch, oldest first."""
+    """New files of a folder and the folders in it as a stream, at most `files_per_batch` per micro-batch, oldest first."""
     return (spark.readStream.format(fmt).schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch).load(path))
+            .option("maxFilesPerTrigger", files_per_batch)
+            .option("recursiveFileLookup", True).load(path))
 
 
 def flight_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
