@@ -75,9 +75,9 @@ def write_version(df: DataFrame, table_dir: str, version: int | None = None) ->
     return path
 
 
-def read_parts(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    """Every committed part of an append-only table written with `write_version`."""
-    paths = [p for _, p in sorted(_attempts(spark, table_dir, committed=True).items())]
+def read_parts(spark: SparkSession, table_dir: str, schema, since: int = 0) -> DataFrame:
+    """Every committed part, from number `since` on, of an append-only table written with `write_version`."""
+    paths = [p for n, p in sorted(_attempts(spark, table_dir, committed=True).items()) if n >= since]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

@@ -41,6 +41,26 @@ def test_merge_sink_replay_and_order(spark, small_dir, tmp_path):
     assert current.exceptAll(want).count() == 0 and want.exceptAll(current).count() == 0
 
 
+def test_latest_flights_writes_only_what_a_batch_brings(spark, small_dir, tmp_path, monkeypatch):
+    """A batch's version holds its own rows, and every third version the whole table."""
+    from tarmac.streaming import sources
+
+    monkeypatch.setattr(jobs, "WHOLE_EVERY", 3)
+    landing, table, ckpt = (str(tmp_path / d) for d in ("landing", "latest", "ckpt"))
+    rows = flights(spark, small_dir).where("record_id is not null").dropDuplicates(["record_id"]).limit(40).localCheckpoint()
+    later = rows.limit(5).withColumns({S.DELIVERY_TS: F.col(S.DELIVERY_TS) + F.expr("INTERVAL 1 DAY"), "ORIGIN": F.lit("NEW")})
+    same_time = rows.limit(20).withColumn("ORIGIN", F.lit("TIE"))
+    want = later.unionByName(rows.join(later, "record_id", "left_anti").select(rows.columns))
+    sizes = []
+    for batch in (rows, later.localCheckpoint(), same_time.limit(1), same_time):
+        batch.coalesce(1).write.parquet(landing, mode="append")
+        jobs.latest_flights(sources.flight_stream(spark, landing), table, ckpt)
+        sizes.append(snapshots.read_current(spark, table).count())
+    found = jobs.read_latest_flights(spark, table)
+    assert sizes == [40, 5, 40, 20]
+    assert found.exceptAll(want).count() == 0 and want.exceptAll(found).count() == 0
+
+
 def test_stream_restarts_from_checkpoint(spark, small_dir, tmp_path):
     """Two runs over a landing folder that grows in between count every row exactly once."""
     from tarmac.streaming import sources
