@@ -45,6 +45,12 @@ def _with_feed(table: DataFrame, feed_rows: DataFrame) -> DataFrame:
     )
 
 
+def newest_feed_rows(feed_rows: DataFrame) -> DataFrame:
+    """Per record id the feed row that `merge_feed` would keep of these."""
+    order = [F.desc(S.DELIVERY_TS), F.desc_nulls_last("file_name"), F.desc_nulls_last("line_no")]
+    return first_per_key(feed_rows, [S.RECORD_KEY], order)
+
+
 def merge_feed(table: DataFrame, feed_rows: DataFrame, keep_source: bool = False) -> DataFrame:
     """Per record id keep the latest report_ts across the table and the feed.
 

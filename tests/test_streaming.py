@@ -61,6 +61,26 @@ def test_latest_flights_writes_only_what_a_batch_brings(spark, small_dir, tmp_pa
     assert found.exceptAll(want).count() == 0 and want.exceptAll(found).count() == 0
 
 
+def test_feed_merge_leaves_the_starting_table_and_ignores_arrival_order(spark, small_dir, tmp_path):
+    from tarmac.sources import feed
+    from tarmac.streaming import sources
+
+    landing, table, bad, ckpt = (str(tmp_path / d) for d in ("landing", "current", "bad", "ckpt"))
+    start = versions.current_flights(flights(spark, small_dir)).limit(30).localCheckpoint()
+    jobs.start_table(table, start)
+    # Made-up landing lines: the same record and time in two files, the later file arriving first.
+    fields = {"record_id": str(start.first()["record_id"]), "report_ts": "2030-01-01T00:00:00.000000"}
+    for name, origin in (("b.csv", "BBB"), ("a.csv", "AAA")):
+        line = ",".join((fields | {"ORIGIN": origin}).get(c, "") for c in S.FLIGHT_COLUMN_NAMES)
+        lines = spark.createDataFrame([(name, 1, feed.HEADER), (name, 2, line), (name, 3, "broken")], sources.FEED_LINE_SCHEMA)
+        lines.coalesce(1).write.parquet(f"{landing}/{name}")
+        jobs.merge_feed_files(sources.feed_line_stream(spark, landing), table, bad, ckpt)
+    found = jobs.read_merged_flights(spark, table)
+    assert snapshots.committed_versions(spark, table) == [1]
+    assert found.count() == 30 and found.where("ORIGIN = 'BBB'").count() == 1
+    assert [snapshots.read_parts(spark, bad, "line string").count()] == [2]
+
+
 def test_stream_restarts_from_checkpoint(spark, small_dir, tmp_path):
     """Two runs over a landing folder that grows in between count every row exactly once."""
     from tarmac.streaming import sources
