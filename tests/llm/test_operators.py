@@ -313,6 +313,13 @@ def test_search_visits_few_blocks():
     assert sorted(keys) == [5, 700, 701] and touched.count("times") == 1
 
 
+def test_no_batch_holds_two_shards_of_an_index(spark):
+    rows = spark.createDataFrame([(i, f"w{i} w{i % 7}") for i in range(200)], "key long, text string")
+    index = search._index(rows, 6)
+    held = index.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.sum("rows").alias("rows")).collect()
+    assert len(held) == 6 and {r.n for r in held} == {1} and sum(r.rows for r in held) == 200
+
+
 def test_search_is_exact(docs, rows):
     keyed = [r for r in rows if r[0] is not None]
     counts = [collections.Counter((t or "").lower().split()) for _, t, *_ in keyed]
