@@ -120,3 +120,9 @@ def test_scaled_slots_divide_by_training_deviation(spark, medium_dir):
     got = np.array(merged.scaled_features.tolist())
     want = np.where(sd > 0, np.array(merged.features.tolist()) / np.where(sd > 0, sd, 1.0), 0.0)
     assert np.allclose(got, want, rtol=1e-9, atol=1e-12)
+
+
+def test_training_partitions_stop_growing():
+    assert [learn.partitions(n) for n in (0, 100, 3_000_000)] == [16, 16, 16]
+    for rows in (6_000_000, 36_000_000):
+        assert rows / learn.partitions(rows) <= 200_000
