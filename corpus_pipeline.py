@@ -13,15 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import bpe, jaccard, mixing, pii, toxicity
-from tarmac.llm.common import held_out, ship_package
+from tarmac.llm.common import held_out, limit_batches, ship_package
 from tarmac.session import run_folder
 
 TOXIC = 0.7
 
 
+def prepare(spark: SparkSession) -> None:
+    """Ready a session for the stages: executors get the package, and whole texts reach Python in small batches."""
+    ship_package(spark)
+    limit_batches(spark)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score below TOXIC by a model trained on `labels`."""
-    ship_package(spark)
+    prepare(spark)
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out(F.col("doc_id")))
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels), score="__toxicity")
     return scored.where(F.col("__toxicity") < TOXIC).select(docs.columns)
@@ -29,25 +35,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
-    ship_package(spark)
+    prepare(spark)
     return jaccard.one_of_each(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
-    ship_package(spark)
+    prepare(spark)
     return pii.redact_column(docs, pii.fit_spans(spark)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The mix: each piece of a document once for each slot that takes it, with its shard, slot and place there."""
-    ship_package(spark)
+    prepare(spark)
     return mixing.mixed_blocks(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of each piece of the mix, with its document's id and source and its place in the mix."""
-    ship_package(spark)
+    prepare(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return bpe.encode(docs.select("doc_id", "source", "shard", "slot", "place", "text"), bpe.load_tokenizer(docs, path), starts=False).drop("text")
 

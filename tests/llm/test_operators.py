@@ -166,6 +166,21 @@ def test_pipeline_mix_meets_targets(spark):
     assert [words[f"s{i}"] for i in range(3)] == pytest.approx([37500, 15000, 7500], rel=0.03)
 
 
+def test_pipeline_sends_texts_in_small_batches(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    docs = spark.range(0, 3000, 1, 1).selectExpr("id doc_id", "'a b' text", "'en' lang", "'s' source", "3L n_chars")
+    try:
+        corpus_pipeline.mix_sources(spark, docs, "")
+        sizes = docs.mapInPandas(lambda frames: (f.head(1).assign(n=len(f))[["n"]] for f in frames), "n long").collect()
+        assert max(r.n for r in sizes) <= 1000 and sum(r.n for r in sizes) == 3000
+        spark.conf.set(setting, 10)
+        corpus_pipeline.mix_sources(spark, docs, "")
+        assert spark.conf.get(setting) == "10"
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_quality_measures_match_brute_force(docs, rows):
     def measure(text):
         words = WORDS.findall(text or "")
